@@ -31,6 +31,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartrank.session import ship_by_value
+
+ship_by_value(__name__)
+
 OWNER_FIELDS = ["owner", "since", "since_seq", "first_seq"]
 
 
@@ -49,11 +53,14 @@ def _fold_batches(batches: Iterator[pd.DataFrame], n_keys: int) -> Iterator[pd.D
         seqs = pdf["__seq"].tolist()
         titles = pdf["__title"].where(pdf["__title"].notna(), None).tolist()
         times = pdf["__t"].tolist()
-        for key, seq, title, t in zip(keys, seqs, titles, times):
+        saved_first = pdf["__first"].tolist()
+        for key, seq, title, t, first in zip(keys, seqs, titles, times, saved_first):
             if key != current:
                 flush()
                 current = key
-                owner, since, since_seq, first_seq = title, t, seq, seq
+                # a saved state row (first is set) resumes the fold where it stopped
+                owner, since, since_seq = title, t, seq
+                first_seq = seq if pd.isna(first) else int(first)
             elif title != owner and t > since:
                 owner, since, since_seq = title, t, seq
         if len(out_rows) >= 10_000:
@@ -74,21 +81,36 @@ def position_owners(
     seq: str = "seq",
     title: str = "title",
     time: str = "time",
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with an owner: keys, owner, since, since_seq, first_seq.
 
-    ``first_seq`` is the seq of the group's first row with a valid time.
+    ``first_seq`` is the seq of the group's first row with a valid time.  With
+    ``initial`` (a previous result of this function) the fold resumes from that
+    saved state, which lets a table of owners be updated batch by batch.
     """
     key_types = {f.name: f.dataType for f in rows.schema.fields if f.name in keys}
     n = len(keys)
+    key_names = [f"__k{i}" for i in range(n)]
     staged = rows.where(F.col(time).isNotNull()).select(
         *[F.col(k).cast("string").alias(f"__k{i}") for i, k in enumerate(keys)],
+        F.lit(1).alias("__init"),
         F.col(seq).cast("long").alias("__seq"),
         F.col(title).cast("string").alias("__title"),
         F.unix_micros(F.col(time)).alias("__t"),
+        F.lit(None).cast("long").alias("__first"),
     )
-    key_names = [f"__k{i}" for i in range(n)]
-    ordered = staged.repartition(*key_names).sortWithinPartitions(*key_names, "__seq")
+    if initial is not None:
+        saved = initial.select(
+            *[F.col(k).cast("string").alias(f"__k{i}") for i, k in enumerate(keys)],
+            F.lit(0).alias("__init"),
+            F.col("since_seq").cast("long").alias("__seq"),
+            F.col("owner").cast("string").alias("__title"),
+            F.unix_micros(F.col("since")).alias("__t"),
+            F.col("first_seq").cast("long").alias("__first"),
+        )
+        staged = saved.unionByName(staged)
+    ordered = staged.repartition(*key_names).sortWithinPartitions(*key_names, "__init", "__seq")
     schema = T.StructType(
         [T.StructField(k, T.StringType()) for k in key_names]
         + [
@@ -108,6 +130,22 @@ def position_owners(
     )
 
 
+def fold_group_rows(state: tuple | None, rows: pd.DataFrame) -> tuple | None:
+    """Fold one group's rows (columns seq, title, t in microseconds) into its
+    state (owner, since, since_seq, first_seq); rows are taken in seq order."""
+    owner = since = since_seq = first_seq = None
+    if state is not None:
+        owner, since, since_seq, first_seq = state
+    valid = rows[rows["t"].notna()].sort_values("seq", kind="mergesort")
+    for seq, title, t in zip(valid["seq"].tolist(), valid["title"].tolist(), valid["t"].tolist()):
+        t = int(t)
+        if since_seq is None:
+            owner, since, since_seq, first_seq = title, t, int(seq), int(seq)
+        elif title != owner and t > since:
+            owner, since, since_seq = title, t, int(seq)
+    return None if since_seq is None else (owner, since, since_seq, first_seq)
+
+
 def _with_owner(rows: DataFrame, owners: DataFrame, keys: list[str]) -> DataFrame:
     o = owners.select(*[F.col(k).alias(f"__o_{k}") for k in keys], *[F.col(c).alias(f"__{c}") for c in OWNER_FIELDS])
     cond = [rows[k].eqNullSafe(o[f"__o_{k}"]) for k in keys]

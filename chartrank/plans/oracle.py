@@ -1,0 +1,14 @@
+"""DuckDB statements that state what a job returns, as an independent check.
+
+Each statement reads the stored tables as DuckDB views named after them.  The
+statements are kept beside the jobs they check (``*_SQL`` constants) and only
+collected here.
+"""
+
+from __future__ import annotations
+
+
+def statements() -> dict[str, str]:
+    from chartrank.plans import models
+
+    return {name[: -len("_SQL")].lower(): sql for mod in (models,) for name, sql in vars(mod).items() if name.endswith("_SQL")}

@@ -59,3 +59,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job under the shared working folder."""
     path = os.path.join(work_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise a module's functions by value when Spark sends them to Python
+    workers, so executors run them without the package being installed there."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
