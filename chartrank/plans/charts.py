@@ -361,3 +361,165 @@ def approx_distinct_titles_by_region_day_job(spark, tables_dir):
 
 def approx_streams_quantiles_by_position_job(spark, tables_dir):
     return approx_streams_quantiles_by_position(_h(spark, tables_dir))
+
+
+# --- DuckDB statements of the same results (independent checks) -------------
+# Polls are cut row by row here, exactly as stated: previous row by (observed_at, seq).
+
+POLLS_SQL = common.TOPIC_HISTORY_SQL + """
+, __hr AS (
+  SELECT *, CASE WHEN lag(observed_at) OVER w IS NULL
+                   OR epoch_us(observed_at) - epoch_us(lag(observed_at) OVER w) > 5000000 THEN 1 ELSE 0 END AS s
+  FROM history WHERE observed_at IS NOT NULL
+  WINDOW w AS (PARTITION BY playlist_id ORDER BY observed_at, seq)
+), __hp0 AS (
+  SELECT *, sum(s) OVER (PARTITION BY playlist_id ORDER BY observed_at, seq ROWS UNBOUNDED PRECEDING) AS poll_idx FROM __hr
+), hp AS (
+  SELECT *, min(observed_at) OVER (PARTITION BY playlist_id, poll_idx) AS poll_start FROM __hp0
+), polls AS (SELECT DISTINCT playlist_id, poll_idx, poll_start FROM hp)
+, tp AS (
+  SELECT playlist_id, poll_idx, poll_start, title, min(position) AS position
+  FROM hp WHERE position IS NOT NULL GROUP BY ALL
+), mv AS (
+  SELECT c.playlist_id, c.poll_start, c.poll_idx, c.title, c.position, p.position AS prev_position,
+         CASE WHEN p.position IS NULL AND NOT EXISTS (
+                     SELECT 1 FROM tp e WHERE e.playlist_id = c.playlist_id AND e.title = c.title AND e.poll_idx < c.poll_idx)
+              THEN 'new'
+              WHEN p.position IS NULL THEN 're-entry'
+              WHEN c.position < p.position THEN 'up'
+              WHEN c.position > p.position THEN 'down' ELSE 'same' END AS move
+  FROM tp c LEFT JOIN tp p ON p.playlist_id = c.playlist_id AND p.title = c.title AND p.poll_idx = c.poll_idx - 1
+), dr AS (
+  SELECT p.playlist_id, cur.poll_start, cur.poll_idx, p.title, p.position AS last_position
+  FROM tp p JOIN polls cur ON cur.playlist_id = p.playlist_id AND cur.poll_idx = p.poll_idx + 1
+  WHERE NOT EXISTS (SELECT 1 FROM tp n WHERE n.playlist_id = p.playlist_id AND n.title = p.title AND n.poll_idx = p.poll_idx + 1)
+)
+"""
+
+POLL_SESSIONS_SQL = POLLS_SQL + """
+SELECT playlist_id, poll_start, max(observed_at) AS poll_end, count(*) AS rows,
+       count(DISTINCT position) AS positions, max(position) AS max_position,
+       max(position) - count(DISTINCT position) AS gaps,
+       count(*) - count(DISTINCT position) - count(*) FILTER (WHERE position IS NULL) AS repeats
+FROM hp GROUP BY playlist_id, poll_start
+"""
+
+MISSED_POLLS_SQL = POLLS_SQL + """
+, __g AS (
+  SELECT playlist_id, poll_start, lag(poll_start) OVER (PARTITION BY playlist_id ORDER BY poll_start) AS prev_start FROM polls
+)
+SELECT playlist_id, poll_start, prev_start,
+       (epoch_us(poll_start) - epoch_us(prev_start)) / 60000000.0 AS gap_minutes,
+       (floor((epoch_us(poll_start) - epoch_us(prev_start)) / 60000000.0 / 55 + 0.5) - 1)::BIGINT AS missed
+FROM __g WHERE prev_start IS NOT NULL AND (epoch_us(poll_start) - epoch_us(prev_start)) / 60000000.0 > 82.5
+"""
+
+POSITION_MOVEMENT_SQL = POLLS_SQL + """
+SELECT playlist_id, poll_start, title, position, prev_position, move FROM mv
+"""
+
+CHART_DROPOUTS_SQL = POLLS_SQL + """
+SELECT playlist_id, poll_start, title, last_position FROM dr
+"""
+
+DAILY_CHURN_SQL = POLLS_SQL + """
+, __d AS (SELECT playlist_id, poll_start::DATE AS day, count(*) AS polls FROM polls GROUP BY ALL)
+, __e AS (SELECT playlist_id, poll_start::DATE AS day, count(*) AS entries FROM mv WHERE move IN ('new', 're-entry') GROUP BY ALL)
+, __x AS (SELECT playlist_id, poll_start::DATE AS day, count(*) AS exits FROM dr GROUP BY ALL)
+SELECT playlist_id, day, polls, coalesce(entries, 0) AS entries, coalesce(exits, 0) AS exits
+FROM __d LEFT JOIN __e USING (playlist_id, day) LEFT JOIN __x USING (playlist_id, day)
+"""
+
+NUMBER_ONE_RUNS_SQL = POLLS_SQL + """
+, __l AS (
+  SELECT playlist_id, poll_idx, poll_start, arg_min(title, seq) AS title FROM hp WHERE position = 1 GROUP BY ALL
+), __c AS (
+  SELECT *, CASE WHEN lag(title) OVER w IS NULL OR lag(title) OVER w <> title THEN 1 ELSE 0 END AS nw
+  FROM __l WINDOW w AS (PARTITION BY playlist_id ORDER BY poll_idx)
+), __r AS (
+  SELECT *, sum(nw) OVER (PARTITION BY playlist_id ORDER BY poll_idx ROWS UNBOUNDED PRECEDING) AS run FROM __c
+)
+SELECT playlist_id, min(poll_start) AS run_start, any_value(title) AS title, max(poll_start) AS run_end, count(*) AS polls
+FROM __r GROUP BY playlist_id, run
+"""
+
+DAILY_PLAYLIST_SUMMARY_SQL = POLLS_SQL + """
+, __b AS (
+  SELECT playlist_id, observed_at::DATE AS day, count(*) AS snapshots, count(DISTINCT title) AS titles
+  FROM history WHERE observed_at IS NOT NULL GROUP BY ALL
+), __p AS (SELECT playlist_id, poll_start::DATE AS day, count(*) AS polls FROM polls GROUP BY ALL)
+, __n AS (
+  SELECT playlist_id, observed_at::DATE AS day, title, count(*) AS k
+  FROM history WHERE observed_at IS NOT NULL AND position = 1 GROUP BY ALL
+), __t AS (
+  SELECT playlist_id, day, title AS number_one,
+         row_number() OVER (PARTITION BY playlist_id, day ORDER BY k DESC, title) AS rk FROM __n
+)
+SELECT playlist_id, day, coalesce(polls, 0) AS polls, snapshots, titles, number_one
+FROM __b LEFT JOIN __p USING (playlist_id, day) LEFT JOIN (SELECT * FROM __t WHERE rk = 1) USING (playlist_id, day)
+"""
+
+TITLE_CHART_RUNS_SQL = POLLS_SQL + """
+, __r AS (SELECT * FROM hp WHERE position IS NOT NULL)
+, __pk AS (SELECT playlist_id, title, min(position) AS peak FROM __r GROUP BY ALL)
+SELECT r.playlist_id, r.title, min(observed_at) AS first_seen, max(observed_at) AS last_seen,
+       count(DISTINCT poll_idx) AS polls, any_value(peak) AS peak_position,
+       min(observed_at) FILTER (WHERE position = peak) AS first_peak_at,
+       count(DISTINCT poll_idx) FILTER (WHERE position = peak) AS polls_at_peak
+FROM __r r JOIN __pk USING (playlist_id, title) GROUP BY r.playlist_id, r.title
+"""
+
+VIEW_VELOCITY_SQL = common.TOPIC_HISTORY_SQL + """
+, __v AS (
+  SELECT playlist_id, seq, title, streams, observed_at,
+         lag(seq) OVER w AS prev_seq, lag(streams) OVER w AS ps, lag(observed_at) OVER w AS pa
+  FROM history WHERE observed_at IS NOT NULL
+  WINDOW w AS (PARTITION BY playlist_id, title ORDER BY observed_at, seq)
+)
+SELECT playlist_id, seq, title, prev_seq, streams - ps AS delta_streams,
+       (epoch_us(observed_at) - epoch_us(pa)) / 3600000000.0 AS hours,
+       CASE WHEN observed_at <> pa THEN (streams - ps) / ((epoch_us(observed_at) - epoch_us(pa)) / 3600000000.0) END AS per_hour
+FROM __v WHERE prev_seq IS NOT NULL
+"""
+
+COUNTER_REGRESSIONS_SQL = common.TOPIC_HISTORY_SQL + """
+, __p AS (
+  SELECT h.*, CASE WHEN observed_at IS NOT NULL THEN
+              lag(streams) OVER (PARTITION BY playlist_id, title, observed_at IS NULL ORDER BY observed_at, seq) END AS ps
+  FROM history h
+), __i AS (
+  SELECT playlist_id, seq, title,
+         concat_ws(',', CASE WHEN streams < ps THEN 'views_down' END,
+                        CASE WHEN likes > streams THEN 'likes_over_views' END,
+                        CASE WHEN comments > likes THEN 'comments_over_likes' END) AS issue
+  FROM __p
+)
+SELECT * FROM __i WHERE issue <> ''
+"""
+
+ARTIST_LEADERBOARD_SQL = common.TOPIC_HISTORY_SQL + """
+, __a AS (
+  SELECT artist, count(position) AS snapshots, count(DISTINCT playlist_id) AS playlists,
+         count(DISTINCT title) AS titles, min(position) AS best_position
+  FROM history WHERE artist IS NOT NULL GROUP BY artist
+)
+SELECT *, rank() OVER (ORDER BY snapshots DESC) AS rank FROM __a
+"""
+
+CROSS_PLAYLIST_PRESENCE_SQL = common.TOPIC_HISTORY_SQL + """
+SELECT observed_at::DATE AS day, title, count(DISTINCT playlist_id) AS playlists, min(position) AS best_position
+FROM history WHERE observed_at IS NOT NULL AND position IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT playlist_id) >= 2
+"""
+
+REGIONAL_TOP_TITLES_SQL = common.TOPIC_HISTORY_SQL + """
+, __p AS (
+  SELECT p.region, h.observed_at::DATE AS day, h.title,
+         sum(CASE WHEN h.position <= 100 THEN 101 - h.position ELSE 0 END) AS points
+  FROM history h LEFT JOIN playlists p USING (playlist_id)
+  WHERE h.observed_at IS NOT NULL AND h.position IS NOT NULL GROUP BY ALL
+), __r AS (
+  SELECT *, row_number() OVER (PARTITION BY region, day ORDER BY points DESC, title) AS rank FROM __p
+)
+SELECT region, day, rank, title, points FROM __r WHERE rank <= 10
+"""

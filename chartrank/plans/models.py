@@ -195,3 +195,100 @@ def train_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(common.history(spark, tables_dir))
+
+
+# --- DuckDB statements of the same results (independent checks) -------------
+
+_FIT_SQL = common.TOPIC_HISTORY_SQL + """
+, __g AS (
+  SELECT playlist_id, title, count(*) AS n,
+         sum(streams::HUGEINT) AS sx, sum(position::HUGEINT) AS sy,
+         sum(streams::HUGEINT * streams) AS sxx, sum(streams::HUGEINT * position) AS sxy,
+         sum(position::HUGEINT * position) AS syy,
+         arg_min(struct_pack(position := position, artist := artist, likes := likes, streams := streams,
+                             observed_at := observed_at), seq) AS f,
+         arg_max(struct_pack(streams := streams, position := position), seq) AS l
+  FROM history WHERE position IS NOT NULL AND streams IS NOT NULL GROUP BY 1, 2
+), __t AS (
+  SELECT *, n * sxx - sx * sx AS vx, n * syy - sy * sy AS vy, n * sxy - sx * sy AS c FROM __g
+), fit AS (
+  SELECT *, CASE WHEN vx = 0 THEN 0.0 ELSE c::DOUBLE / vx::DOUBLE END AS slope,
+         CASE WHEN vy = 0 THEN NULL WHEN vx = 0 THEN 0.0
+              ELSE (c::DOUBLE / vx::DOUBLE) * (c::DOUBLE / vy::DOUBLE) END AS r2
+  FROM __t
+)
+"""
+
+RANK_PREDICTION_SQL = _FIT_SQL + """
+SELECT playlist_id, title, f.position AS position,
+       (sy::DOUBLE + slope * (n * f.streams::HUGEINT - sx)::DOUBLE) / n AS prediction,
+       f.artist AS artist, f.likes AS likes, f.streams AS streams,
+       strftime(f.observed_at, '%Y-%m-%d %H:%M:%S') AS datetime, n, r2
+FROM fit
+"""
+
+MODEL_TABLE_SQL = _FIT_SQL + """
+SELECT playlist_id, title, n, sx::DECIMAL(38,0) AS sum_x, sy::DECIMAL(38,0) AS sum_y, slope,
+       (sy::DOUBLE - slope * sx::DOUBLE) / n AS intercept, r2
+FROM fit
+"""
+
+MODEL_REPORT_SQL = _FIT_SQL + """
+SELECT playlist_id, title,
+       'R-Squared error: ' || CASE WHEN r2 IS NULL OR isnan(r2) THEN 'NaN' ELSE printf('%.6f', round(r2, 6)) END AS line
+FROM fit
+"""
+
+SCORE_HISTORY_ROWS_SQL = _FIT_SQL + """
+SELECT h.playlist_id, h.seq, h.title, h.streams, h.position,
+       (fit.sy::DOUBLE + fit.slope * (fit.n * h.streams::HUGEINT - fit.sx)::DOUBLE) / fit.n AS prediction,
+       h.position - (fit.sy::DOUBLE + fit.slope * (fit.n * h.streams::HUGEINT - fit.sx)::DOUBLE) / fit.n AS residual
+FROM history h JOIN fit USING (playlist_id, title)
+WHERE h.position IS NOT NULL AND h.streams IS NOT NULL
+"""
+
+NEXT_POLL_PREDICTION_ERROR_SQL = common.TOPIC_HISTORY_SQL + """
+, __r AS (
+  SELECT *, row_number() OVER (PARTITION BY playlist_id, title ORDER BY seq DESC) AS rk,
+         count(*) OVER (PARTITION BY playlist_id, title) AS cnt
+  FROM history WHERE position IS NOT NULL AND streams IS NOT NULL
+), __g AS (
+  SELECT playlist_id, title, count(*) AS n,
+         sum(streams::HUGEINT) AS sx, sum(position::HUGEINT) AS sy,
+         sum(streams::HUGEINT * streams) AS sxx, sum(streams::HUGEINT * position) AS sxy
+  FROM __r WHERE rk > 1 AND cnt >= 3 GROUP BY 1, 2
+), __h AS (SELECT playlist_id, title, streams AS hx, position AS hy FROM __r WHERE rk = 1 AND cnt >= 3)
+, __s AS (
+  SELECT *, CASE WHEN n * sxx - sx * sx = 0 THEN 0.0
+                 ELSE (n * sxy - sx * sy)::DOUBLE / (n * sxx - sx * sx)::DOUBLE END AS slope
+  FROM __g JOIN __h USING (playlist_id, title)
+)
+SELECT playlist_id, title, n, hy AS actual,
+       (sy::DOUBLE + slope * (n * hx::HUGEINT - sx)::DOUBLE) / n AS prediction,
+       abs(hy - (sy::DOUBLE + slope * (n * hx::HUGEINT - sx)::DOUBLE) / n) AS abs_error
+FROM __s
+"""
+
+TITLE_INDEX_SQL = common.TOPIC_HISTORY_SQL + """
+SELECT title, count(*) AS rows,
+       (row_number() OVER (ORDER BY count(*) DESC, title ASC) - 1)::DOUBLE AS title_index
+FROM history GROUP BY title
+"""
+
+FEATURE_ROWS_SQL = common.TOPIC_HISTORY_SQL + """
+, __i AS (
+  SELECT title, (row_number() OVER (ORDER BY count(*) DESC, title ASC) - 1)::DOUBLE AS ti
+  FROM history GROUP BY title
+)
+SELECT playlist_id, seq, ti AS f0, streams::DOUBLE AS f1, position AS label
+FROM history JOIN __i USING (title) WHERE position IS NOT NULL
+"""
+
+TRAIN_SPLIT_SQL = common.TOPIC_HISTORY_SQL + """
+SELECT playlist_id, seq, 'train' AS part FROM history WHERE position IS NOT NULL
+"""
+
+PREVIEW_SQL = common.TOPIC_HISTORY_SQL + """
+SELECT playlist_id, seq, title, streams, position FROM history
+ORDER BY playlist_id, seq LIMIT 20
+"""

@@ -280,3 +280,111 @@ def video_dimension_upsert_job(spark, tables_dir):
 
 def video_view_velocity_job(spark, tables_dir):
     return video_view_velocity(common.table(spark, tables_dir, "video_responses"))
+
+
+# --- DuckDB statements of the same results (independent checks) -------------
+
+_ITEMS_SQL = """
+WITH __p AS (SELECT DISTINCT ON (playlist_id, polled_at) * FROM playlist_responses)
+, __v AS (SELECT DISTINCT ON (video_id, polled_at, fetched_at) * FROM video_responses)
+, items AS (
+  SELECT playlist_id, polled_at, pos::INTEGER AS position, items[pos] AS item
+  FROM __p, range(1, least(len(items), 100) + 1) AS r(pos)
+), fetches AS (
+  SELECT video_id, polled_at, arg_min(struct_pack(fetched_at := fetched_at, items := items), fetched_at) AS f
+  FROM __v GROUP BY ALL
+), m AS (
+  SELECT i.playlist_id, i.polled_at, i.position, i.item.snippet.resourceId.videoId AS video_id,
+         i.item.snippet.title AS title, i.item.snippet IS NOT NULL AS has_snippet,
+         f.f.fetched_at AS fetched_at, len(f.f.items) AS n_items, f.f.items[1] AS v
+  FROM items i LEFT JOIN fetches f
+    ON f.video_id = i.item.snippet.resourceId.videoId AND f.polled_at = i.polled_at
+), r AS (
+  SELECT *, CASE WHEN NOT has_snippet OR video_id IS NULL THEN 'no_snippet'
+                 WHEN fetched_at IS NULL THEN 'no_response'
+                 WHEN n_items = 0 THEN 'removed_video'
+                 WHEN NOT coalesce(regexp_full_match(v.statistics.viewCount, '[0-9]+'), false) THEN 'no_streams' END AS reason
+  FROM m
+)
+"""
+
+UNAVAILABLE_ITEMS_SQL = _ITEMS_SQL + """
+SELECT playlist_id, polled_at, position, video_id, reason FROM r WHERE reason IS NOT NULL
+"""
+
+POLL_SNAPSHOT_EVENTS_COLUMNS_SQL = _ITEMS_SQL + """
+, ev AS (
+  SELECT playlist_id, epoch_us(polled_at) * 1000 + position AS seq,
+         to_timestamp(floor(epoch_us(fetched_at) / 1e6)) AS observed_at, title,
+         CASE WHEN strpos(v.snippet.title, ' - ') > 0 THEN v.snippet.title[1:strpos(v.snippet.title, ' - ') - 1]
+              ELSE v.snippet.title END AS artist,
+         CASE WHEN regexp_full_match(v.statistics.likeCount, '[0-9]+') THEN TRY_CAST(v.statistics.likeCount AS BIGINT) END AS likes,
+         CASE WHEN regexp_full_match(v.statistics.commentCount, '[0-9]+') THEN TRY_CAST(v.statistics.commentCount AS BIGINT) END AS comments,
+         TRY_CAST(v.statistics.viewCount AS BIGINT) AS streams, position
+  FROM r WHERE reason IS NULL
+)
+"""
+
+REPORT_LINE_SQL = POLL_SNAPSHOT_EVENTS_COLUMNS_SQL + """
+SELECT playlist_id, seq,
+       coalesce(title, 'None') || ' - Likes: ' || coalesce(likes::VARCHAR, 'None') || ' - Comments: ' || coalesce(comments::VARCHAR, 'None')
+       || ' - Number of streams: ' || coalesce(streams::VARCHAR, 'None') || ' - Position: ' || position::VARCHAR AS line
+FROM ev
+"""
+
+PLAYLIST_TOP_N_SQL = """
+WITH __p AS (SELECT DISTINCT ON (playlist_id, polled_at) * FROM playlist_responses)
+SELECT playlist_id, polled_at, pos::INTEGER AS position, items[pos].snippet.resourceId.videoId AS video_id,
+       items[pos].snippet.title AS title
+FROM __p, range(1, least(len(items), 5) + 1) AS r(pos)
+"""
+
+TITLE_MISMATCH_REPORT_SQL = """
+WITH __p AS (SELECT DISTINCT ON (playlist_id, polled_at) * FROM playlist_responses)
+, __v AS (SELECT DISTINCT ON (video_id, polled_at, fetched_at) * FROM video_responses)
+, items AS (
+  SELECT polled_at, items[pos].snippet.resourceId.videoId AS video_id, items[pos].snippet.title AS item_title
+  FROM __p, range(1, len(items) + 1) AS r(pos) WHERE items[pos].snippet IS NOT NULL
+)
+SELECT i.video_id, i.item_title, v.items[1].snippet.title AS video_title, count(DISTINCT i.polled_at) AS polls
+FROM items i JOIN __v v ON v.video_id = i.video_id AND v.polled_at = i.polled_at
+WHERE len(v.items) > 0 AND i.item_title IS DISTINCT FROM v.items[1].snippet.title
+GROUP BY ALL
+"""
+
+TRUNCATED_RESPONSES_SQL = """
+WITH __p AS (SELECT DISTINCT ON (playlist_id, polled_at) * FROM playlist_responses)
+SELECT playlist_id, count(*) AS responses, count(next_page_token) AS truncated,
+       count(*) FILTER (WHERE len(items) = 0) AS empty
+FROM __p GROUP BY playlist_id
+"""
+
+_VIDEO_ROWS_SQL = """
+WITH __v AS (SELECT DISTINCT ON (video_id, polled_at, fetched_at) * FROM video_responses)
+, vr AS (
+  SELECT video_id, fetched_at, items[1].snippet.title AS title, items[1].snippet.channelTitle AS channel,
+         CASE WHEN regexp_full_match(items[1].statistics.viewCount, '[0-9]+') THEN TRY_CAST(items[1].statistics.viewCount AS BIGINT) END AS views,
+         CASE WHEN regexp_full_match(items[1].statistics.likeCount, '[0-9]+') THEN TRY_CAST(items[1].statistics.likeCount AS BIGINT) END AS likes,
+         CASE WHEN regexp_full_match(items[1].statistics.commentCount, '[0-9]+') THEN TRY_CAST(items[1].statistics.commentCount AS BIGINT) END AS comments
+  FROM __v WHERE len(items) > 0
+)
+"""
+
+VIDEO_DIMENSION_UPSERT_SQL = _VIDEO_ROWS_SQL + """
+SELECT video_id, max(fetched_at) AS fetched_at, arg_max(title, fetched_at) AS title, arg_max(channel, fetched_at) AS channel,
+       arg_max(views, fetched_at) AS views, arg_max(likes, fetched_at) AS likes, arg_max(comments, fetched_at) AS comments,
+       count(DISTINCT fetched_at) AS fetches
+FROM vr GROUP BY video_id
+"""
+
+VIDEO_VIEW_VELOCITY_SQL = _VIDEO_ROWS_SQL + """
+, __l AS (
+  SELECT video_id, fetched_at, views, lag(fetched_at) OVER w AS prev_fetched_at, lag(views) OVER w AS pv
+  FROM vr WHERE views IS NOT NULL WINDOW w AS (PARTITION BY video_id ORDER BY fetched_at)
+)
+SELECT video_id, fetched_at, prev_fetched_at, views - pv AS delta_views,
+       (epoch_us(fetched_at) - epoch_us(prev_fetched_at)) / 3600000000.0 AS hours,
+       CASE WHEN fetched_at <> prev_fetched_at
+            THEN (views - pv) / ((epoch_us(fetched_at) - epoch_us(prev_fetched_at)) / 3600000000.0) END AS per_hour
+FROM __l WHERE prev_fetched_at IS NOT NULL
+"""
