@@ -22,7 +22,7 @@ from chartrank.operators.decode import decode_messages, to_history
 from chartrank.operators.eviction import evict_per_record, position_owners
 from chartrank.operators.versioned import VersionedTable
 from chartrank.schemas import HISTORY_COLUMNS
-from chartrank.streaming.ingest import distinct_stream
+from chartrank.streaming.ingest import unseen
 from chartrank.streaming.sources import run_available
 
 OWNER_KEYS = ["playlist_id", "position"]
@@ -30,15 +30,17 @@ OWNER_KEYS = ["playlist_id", "position"]
 
 def start_dual_sink(messages: DataFrame, root: str, checkpoint: str):
     spark = messages.sparkSession
-    decoded = decode_messages(distinct_stream(messages)).where(F.col("reason").isNull())
+    decoded = decode_messages(messages).where(F.col("reason").isNull())
     owners = VersionedTable(spark, os.path.join(root, "owners"), OWNER_KEYS)
     history = VersionedTable(spark, os.path.join(root, "history"), ["playlist_id", "seq"])
     index_path = os.path.join(root, "raw_event_index")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = unseen(batch, index_path, batch_id).persist()
         version = batch_id + 1
         docs = batch.select(
+            "partition",
+            "offset",
             F.concat_ws("-", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("doc_id"),
             "playlist_id",
             F.col("offset").alias("seq"),

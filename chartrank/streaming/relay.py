@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartrank.streaming.ingest import distinct_stream
+from chartrank.streaming.ingest import unseen
 from chartrank.streaming.sources import run_available
 
 # Fields the relay removes from every record (top level only).
@@ -33,10 +33,13 @@ def forwarded(messages: DataFrame, dropped: list[str] = DROPPED_FIELDS) -> DataF
 
 
 def start_relay(messages: DataFrame, topic_path: str, metrics_path: str, checkpoint: str):
-    out = forwarded(distinct_stream(messages))
+    out = forwarded(messages)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = unseen(batch, os.path.join(metrics_path, "seen"), batch_id).persist()
+        batch.select("partition", "offset").write.mode("overwrite").parquet(
+            os.path.join(metrics_path, "seen", f"batch_id={batch_id}")
+        )
         good = batch.where(F.col("forwarded").isNotNull()).select(
             "partition", "offset", F.col("key").cast("string").alias("key"), F.col("forwarded").alias("value")
         )
