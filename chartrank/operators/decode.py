@@ -88,30 +88,37 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("streams").isNull(), F.lit("bad_streams"))
         .when(F.col("position").isNull(), F.lit("bad_position"))
     )
-    return fields.select(
-        "partition",
-        "offset",
-        "timestamp",
-        "playlist_id",
-        "value_text",
-        "id",
-        "date_time",
+    out = [
+        F.col("partition"),
+        F.col("offset"),
+        F.col("timestamp"),
+        F.col("playlist_id"),
+        F.col("value_text"),
+        F.col("id"),
+        F.col("date_time"),
         parse_event_time(F.col("date_time")).alias("observed_at"),
-        "raw_title",
-        "raw_artist",
+        F.col("raw_title"),
+        F.col("raw_artist"),
         comma_to_dash(F.col("raw_title")).alias("title"),
         comma_to_dash(F.col("raw_artist")).alias("artist"),
-        "likes",
-        "comments",
-        "streams",
-        "position",
+        F.col("likes"),
+        F.col("comments"),
+        F.col("streams"),
+        F.col("position"),
         reason.alias("reason"),
-    )
+    ]
+    # Emitting the decoded row through a one-element generator keeps filters on
+    # decoded fields above it, so each body is parsed exactly once.
+    return fields.select(F.inline(F.array(F.struct(*out))))
 
 
 def distinct_messages(decoded: DataFrame) -> DataFrame:
-    """One row per (partition, offset): landed copies of a message are identical."""
-    return decoded.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset).
+
+    Landed copies of a message are identical rows, so a plain DISTINCT removes
+    them; it runs as a hash aggregation with map-side combining.
+    """
+    return decoded.distinct()
 
 
 def accepted_messages(messages: DataFrame, *extra: str) -> DataFrame:

@@ -10,8 +10,19 @@ from chartrank.sources.tables import read_table
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed topic messages.
+
+    Decoding JSON bodies is CPU-bound; when the stored files yield fewer scan
+    tasks than the session has cores (a small table in few row groups), the
+    rows are spread over all cores first.  Large tables have far more splits
+    than cores and are left as they are.
+    """
     ensure_utc(spark)
-    return read_table(spark, tables_dir, "chart_messages")
+    df = read_table(spark, tables_dir, "chart_messages")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
