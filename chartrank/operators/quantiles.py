@@ -32,14 +32,14 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str, p: float, name: s
         F.ceil(F.lit(p) * F.col("rows")).cast("long").alias("__target"),
     )
     joined = df.select(*keys, value).join(stats, keys)
-    below = joined.groupBy(*keys).agg(F.count_if(F.col(value) < F.col("__lo")).alias("__below"))
-    inside = (
-        joined.where((F.col(value) >= F.col("__lo")) & (F.col(value) <= F.col("__hi")))
-        .groupBy(*keys, value)
+    # Rows below the bracket collapse into one NULL bucket; rows above it are dropped.
+    bucket = F.when(F.col(value) < F.col("__lo"), F.lit(None)).otherwise(F.col(value))
+    counts = (
+        joined.where(F.col(value) <= F.col("__hi"))
+        .groupBy(*keys, "rows", "__target", bucket.alias("__v"))
         .agg(F.count(F.lit(1)).alias("__k"))
     )
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.join(below, keys).join(stats.select(*keys, "rows", "__target"), keys)
-    ranked = ranked.withColumn("__cum", F.col("__below") + F.sum("__k").over(w))
-    hit = ranked.where(F.col("__cum") >= F.col("__target")).groupBy(*keys, "rows").agg(F.min(value).alias(name))
-    return hit
+    w = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("__v")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("__cum", F.sum("__k").over(w))
+    hit = ranked.where(F.col("__v").isNotNull() & (F.col("__cum") >= F.col("__target")))
+    return hit.groupBy(*keys, "rows").agg(F.min("__v").alias(name))
