@@ -16,10 +16,18 @@ final state of that fold:
   from an empty history): as one pass, but of the owner's rows keep only those
   since its last takeover; when ownership never changed, all of them.
 
-The fold is sequential inside a group, so groups are hash-partitioned, sorted
-by seq inside each partition, and folded as a stream of Arrow batches.  State
-is constant per group and only one row per group leaves the task, so memory
-does not depend on group size; the groups themselves run in parallel.
+The fold is sequential inside a group, yet one group may hold a large share
+of all rows.  Rows are therefore range-partitioned on (group, seq), so Spark's
+sampled bounds split a heavy group over many tasks, and checkpointed so every
+pass sees the same partitions.  Each task folds its stretch of every group
+from an empty state, streaming Arrow batches with constant state per group.
+A group that spans several partitions (at most one per partition boundary)
+then needs the true state entering each later stretch: that stretch is folded
+again from the previous stretch's exit, and this repeats until no entry state
+changes.  A stretch usually reaches the same state from any entry after its
+first takeover, so one extra pass normally settles every group.  The table of
+split stretches is bounded by the partition count and is the only thing that
+goes to the driver or is broadcast.
 """
 
 from __future__ import annotations
@@ -31,44 +39,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartrank.session import ship_by_value
+from chartrank.session import ship_by_value, work_root
 
 ship_by_value(__name__)
 
 OWNER_FIELDS = ["owner", "since", "since_seq", "first_seq"]
 
 
-def _fold_batches(batches: Iterator[pd.DataFrame], n_keys: int) -> Iterator[pd.DataFrame]:
-    key_cols = [f"__k{i}" for i in range(n_keys)]
-    out_rows: list[tuple] = []
-    current = None
-    owner = since = since_seq = first_seq = None
+def _step(state, seq, title, t, first):
+    """One row of the fold; a row with ``first`` set is a saved state to resume from."""
+    if state is None or first is not None:
+        return (title, t, seq, seq if first is None else first)
+    owner, since, since_seq, first_seq = state
+    if title != owner and t > since:
+        return (title, t, seq, first_seq)
+    return state
 
-    def flush():
-        if current is not None:
-            out_rows.append((*current, owner, since, since_seq, first_seq))
 
+def _runs(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict):
+    """Fold every group stretch of one partition; yields (key, pid, entry_used, exit)."""
+    key_cols = [f"__k{i}" for i in range(n_keys)]
+    current = None
+    state = None
+    pid = None
+    used = None
     for pdf in batches:
         keys = list(zip(*[pdf[c].where(pdf[c].notna(), None).tolist() for c in key_cols]))
+        pids = pdf["__pid"].tolist()
         seqs = pdf["__seq"].tolist()
         titles = pdf["__title"].where(pdf["__title"].notna(), None).tolist()
         times = pdf["__t"].tolist()
-        saved_first = pdf["__first"].tolist()
-        for key, seq, title, t, first in zip(keys, seqs, titles, times, saved_first):
+        firsts = [None if pd.isna(f) else int(f) for f in pdf["__first"].tolist()]
+        for key, p, seq, title, t, first in zip(keys, pids, seqs, titles, times, firsts):
             if key != current:
-                flush()
-                current = key
-                # a saved state row (first is set) resumes the fold where it stopped
-                owner, since, since_seq = title, t, seq
-                first_seq = seq if pd.isna(first) else int(first)
-            elif title != owner and t > since:
-                owner, since, since_seq = title, t, seq
-        if len(out_rows) >= 10_000:
-            yield _frame(out_rows, key_cols)
-            out_rows = []
-    flush()
-    if out_rows:
-        yield _frame(out_rows, key_cols)
+                if current is not None:
+                    yield current, pid, used, state
+                current, pid = key, p
+                used = entries.get((key, p))
+                state = used
+            state = _step(state, seq, title, t, first)
+    if current is not None:
+        yield current, pid, used, state
+
+
+def _fold_partition(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict, only_entries: bool) -> Iterator[pd.DataFrame]:
+    """Fold every group stretch of a partition.  With ``only_entries`` only the
+    partition's first stretch (the only one that can continue a group from the
+    previous partition) is folded again, from its given entry state."""
+    key_cols = [f"__k{i}" for i in range(n_keys)]
+    out: list[tuple] = []
+    for key, pid, used, state in _runs(batches, n_keys, entries):
+        if only_entries:
+            if used is not None:
+                out.append((*key, pid, *state))
+            break
+        out.append((*key, pid, *state))
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out, columns=[*key_cols, "__pid", "owner", "__since", "since_seq", "first_seq"])
+            out = []
+    if out:
+        yield pd.DataFrame(out, columns=[*key_cols, "__pid", "owner", "__since", "since_seq", "first_seq"])
 
 
 def _frame(rows: list[tuple], key_cols: list[str]) -> pd.DataFrame:
@@ -82,6 +112,7 @@ def position_owners(
     title: str = "title",
     time: str = "time",
     initial: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per group with an owner: keys, owner, since, since_seq, first_seq.
 
@@ -89,6 +120,8 @@ def position_owners(
     ``initial`` (a previous result of this function) the fold resumes from that
     saved state, which lets a table of owners be updated batch by batch.
     """
+    spark = rows.sparkSession
+    work_root(spark)
     key_types = {f.name: f.dataType for f in rows.schema.fields if f.name in keys}
     n = len(keys)
     key_names = [f"__k{i}" for i in range(n)]
@@ -110,17 +143,55 @@ def position_owners(
             F.col("first_seq").cast("long").alias("__first"),
         )
         staged = saved.unionByName(staged)
-    ordered = staged.repartition(*key_names).sortWithinPartitions(*key_names, "__init", "__seq")
-    schema = T.StructType(
+    order = [*key_names, "__init", "__seq"]
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = staged.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    out_schema = T.StructType(
         [T.StructField(k, T.StringType()) for k in key_names]
         + [
+            T.StructField("__pid", T.IntegerType()),
             T.StructField("owner", T.StringType()),
             T.StructField("__since", T.LongType()),
             T.StructField("since_seq", T.LongType()),
             T.StructField("first_seq", T.LongType()),
         ]
     )
-    folded = ordered.mapInPandas(lambda it: _fold_batches(it, n), schema)
+
+    def run(entries: dict, only_entries: bool) -> DataFrame:
+        return ordered.mapInPandas(lambda it: _fold_partition(it, n, entries, only_entries), out_schema)
+
+    stretches = run({}, False).persist()
+    split_keys = stretches.groupBy(*key_names).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").drop("__n")
+    cond = [stretches[k].eqNullSafe(split_keys[k]) for k in key_names]
+    split = stretches.join(split_keys, cond, "left_semi").collect()
+    exits = {(tuple(r[k] for k in key_names), r["__pid"]): (r["owner"], r["__since"], r["since_seq"], r["first_seq"]) for r in split}
+    order_of = _stretch_order(exits)
+    # A group's first stretch folds from the true (empty) state; every later one
+    # is folded again from its predecessor's exit until no exit changes.
+    pending = {s for s, (prev, _) in order_of.items() if prev is not None}
+    while pending:
+        entries = {s: exits[order_of[s][0]] for s in pending}
+        redone = {
+            (tuple(r[k] for k in key_names), r["__pid"]): (r["owner"], r["__since"], r["since_seq"], r["first_seq"])
+            for r in run(entries, True).collect()
+        }
+        pending = set()
+        for s, state in redone.items():
+            if state[:3] != exits[s][:3] and order_of[s][1] is not None:
+                pending.add(order_of[s][1])
+            exits[s] = state
+    rows_out = []
+    for s, (prev, nxt) in order_of.items():
+        if nxt is None:
+            first = s
+            while order_of[first][0] is not None:
+                first = order_of[first][0]
+            owner, since, since_seq, _ = exits[s]
+            rows_out.append((*s[0], s[1], owner, since, since_seq, exits[first][3]))
+    final_split = spark.createDataFrame(rows_out, out_schema)
+    single = stretches.join(split_keys, cond, "left_anti")
+    folded = single.unionByName(final_split)
     return folded.select(
         *[F.col(f"__k{i}").cast(key_types[k]).alias(k) for i, k in enumerate(keys)],
         "owner",
@@ -130,6 +201,21 @@ def position_owners(
     )
 
 
+def _stretch_order(exits: dict) -> dict:
+    """(previous, next) stretch of every stretch of a split group, in partition order."""
+    by_group: dict = {}
+    for key, pid in exits:
+        by_group.setdefault(key, []).append(pid)
+    order = {}
+    for key, pids in by_group.items():
+        pids.sort()
+        for i, pid in enumerate(pids):
+            prev = (key, pids[i - 1]) if i > 0 else None
+            nxt = (key, pids[i + 1]) if i + 1 < len(pids) else None
+            order[(key, pid)] = (prev, nxt)
+    return order
+
+
 def fold_group_rows(state: tuple | None, rows: pd.DataFrame) -> tuple | None:
     """Fold one group's rows (columns seq, title, t in microseconds) into its
     state (owner, since, since_seq, first_seq); rows are taken in seq order."""

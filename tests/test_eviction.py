@@ -93,3 +93,41 @@ def test_random_groups_match_sequential_rules(spark, groups):
     assert {r["position"]: (r["owner"], r["since_seq"]) for r in owners.collect()} == expected_owner
     assert {r["seq"] for r in evict_one_pass(df, owners, keys).collect()} == expected_one
     assert {r["seq"] for r in evict_per_record(df, owners, keys).collect()} == expected_rec
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(events, min_size=1, max_size=3), st.integers(2, 9))
+def test_groups_split_over_partitions_match_sequential_rules(spark, groups, parts):
+    rows, expected_owner = [], {}
+    seq = 0
+    for pos, arrivals in enumerate(groups, start=1):
+        group_rows = []
+        for title, s in arrivals * 3:
+            seq += 1
+            group_rows.append((seq, title, s))
+            rows.append(("PL", pos, seq, title, None if s is None else T0 + dt.timedelta(seconds=s)))
+        state = fold_owner(group_rows)
+        if state:
+            first = next(r[0] for r in group_rows if r[2] is not None)
+            expected_owner[pos] = (state[0], state[2], first)
+    df = spark.createDataFrame(rows, "playlist_id STRING, position INT, seq BIGINT, title STRING, observed_at TIMESTAMP")
+    owners = position_owners(df, ["playlist_id", "position"], time="observed_at", partitions=parts)
+    assert {r["position"]: (r["owner"], r["since_seq"], r["first_seq"]) for r in owners.collect()} == expected_owner
+
+
+def test_one_large_group_over_many_partitions(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows, plain = [], []
+    t = 0
+    for seq in range(1, 3001):
+        t += rnd.choice([-3, 0, 1, 2, 5])
+        title = rnd.choice(["A", "B", "C", "D"])
+        ts = None if rnd.random() < 0.05 else t
+        rows.append(("PL", 1, seq, title, None if ts is None else T0 + dt.timedelta(seconds=ts + 10_000)))
+        plain.append((seq, title, ts))
+    df = spark.createDataFrame(rows, "playlist_id STRING, position INT, seq BIGINT, title STRING, observed_at TIMESTAMP")
+    got = position_owners(df, ["playlist_id", "position"], time="observed_at", partitions=40).collect()
+    state = fold_owner(plain)
+    assert [(r["owner"], r["since_seq"]) for r in got] == [(state[0], state[2])]
