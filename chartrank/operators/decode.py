@@ -125,15 +125,11 @@ def accepted_messages(messages: DataFrame, *extra: str) -> DataFrame:
     """Accepted messages, one per (partition, offset), with the history columns
     plus ``partition``, ``offset`` and any ``extra`` decoded columns."""
     decoded = decode_messages(messages).where(F.col("reason").isNull())
-    cols = ["partition", "offset", *[c for c in _history_source_cols() if c not in ("partition", "offset")]]
+    cols = ["partition", "offset", "playlist_id", "id", "observed_at", "title", "artist", "likes", "comments", "streams", "position"]
     cols += [c for c in extra if c not in cols]
     return distinct_messages(decoded.select(*cols))
 
 
-def _history_source_cols() -> list[str]:
-    return ["playlist_id", "offset", "id", "observed_at", "title", "artist", "likes", "comments", "streams", "position"]
-
-
 def to_history(accepted: DataFrame) -> DataFrame:
     """History layout from accepted messages: seq is the topic offset."""
     return accepted.select(

@@ -101,10 +101,6 @@ def _fold_partition(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict,
         yield pd.DataFrame(out, columns=[*key_cols, "__pid", "owner", "__since", "since_seq", "first_seq"])
 
 
-def _frame(rows: list[tuple], key_cols: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[*key_cols, "owner", "__since", "since_seq", "first_seq"])
-
-
 def position_owners(
     rows: DataFrame,
     keys: list[str],

@@ -141,7 +141,7 @@ def test_relay_drops_version_only(spark, sf001):
             expected[(int(p), int(o))] = obj
     assert got.keys() == expected.keys()
     for k, obj in expected.items():
-        assert got[k] == pytest.approx(obj) if False else json.dumps(got[k], sort_keys=True) == json.dumps(obj, sort_keys=True) or _same_json(got[k], obj)
+        assert _same_json(got[k], obj), (k, got[k], obj)
 
 
 def _same_json(a, b):
