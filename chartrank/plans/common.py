@@ -19,10 +19,12 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ensure_utc(spark)
     df = read_table(spark, tables_dir, "chart_messages")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        few = df.rdd.getNumPartitions() < cores
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(cores) if few else df
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
