@@ -28,10 +28,14 @@ def batch_history(spark, sf001):
     return topic_history(common.messages(spark, sf001)).persist()
 
 
-def test_ingest_equals_batch_history(spark, sf001, batch_history):
-    got = streams.stream_ingest_job(spark, sf001)
-    cols = batch_history.columns
-    assert _rows(got, cols) == _rows(batch_history, cols)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_ingest_equals_batch_history(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    expected = topic_history(common.messages(spark, tables))
+    got = streams.stream_ingest_job(spark, tables)
+    cols = expected.columns
+    assert _rows(got, cols) == _rows(expected, cols)
+
 
 
 def test_ingest_resumes_after_restart(spark, sf001, batch_history):
