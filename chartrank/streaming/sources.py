@@ -32,8 +32,16 @@ def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def run_available(writer, checkpoint: str):
-    """Start a stream that processes everything available now, then stops."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer, checkpoint: str, every: str | None = None):
+    """Start a checkpointed stream.
+
+    By default it processes everything available now and stops (the call
+    returns when it is done).  With ``every`` (e.g. ``"1 minute"``) it keeps
+    running on that processing-time trigger and the running query is returned.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
