@@ -156,7 +156,16 @@ def preview(history: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def rank_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rank_prediction(common.history(spark, tables_dir))
+    """Fit, store the predictions, hand one document per title to the index
+    export, and return the stored predictions."""
+    from chartrank.plans.exports import PREDICTION_INDEX, prediction_documents
+    from chartrank.sources import search_index
+
+    out = new_run_dir(spark, "rank_prediction")
+    rank_prediction(common.history(spark, tables_dir)).write.mode("overwrite").parquet(os.path.join(out, "predictions"))
+    stored = spark.read.parquet(os.path.join(out, "predictions"))
+    search_index.export(prediction_documents(stored), os.path.join(out, "index"), PREDICTION_INDEX)
+    return stored
 
 
 def model_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
