@@ -56,8 +56,12 @@ def _step(state, seq, title, t, first):
     return state
 
 
-def _runs(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict):
-    """Fold every group stretch of one partition; yields (key, pid, entry_used, exit)."""
+def _runs(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict, takeovers: list | None = None):
+    """Fold every group stretch of one partition; yields (key, pid, entry_used, exit).
+
+    With ``takeovers`` every row that becomes owner is appended to it as
+    (key, pid, title, time, seq).
+    """
     key_cols = [f"__k{i}" for i in range(n_keys)]
     current = None
     state = None
@@ -77,7 +81,10 @@ def _runs(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict):
                 current, pid = key, p
                 used = entries.get((key, p))
                 state = used
+            before = state
             state = _step(state, seq, title, t, first)
+            if takeovers is not None and state is not before and first is None:
+                takeovers.append((key, p, title, t, seq))
     if current is not None:
         yield current, pid, used, state
 
@@ -101,6 +108,22 @@ def _fold_partition(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict,
         yield pd.DataFrame(out, columns=[*key_cols, "__pid", "owner", "__since", "since_seq", "first_seq"])
 
 
+def _takeover_partition(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict, only_entries: bool) -> Iterator[pd.DataFrame]:
+    """Every takeover row of a partition's stretches (of its first stretch only,
+    folded from its entry state, with ``only_entries``)."""
+    key_cols = [f"__k{i}" for i in range(n_keys)]
+    found: list = []
+    for key, pid, used, _ in _runs(batches, n_keys, entries, found):
+        if only_entries:
+            break
+    if only_entries:
+        first_key = found[0][0] if found else None
+        found = [f for f in found if f[0] == first_key and (f[0], f[1]) in entries]
+    rows = [(*key, pid, title, t, seq) for key, pid, title, t, seq in found]
+    if rows:
+        yield pd.DataFrame(rows, columns=[*key_cols, "__pid", "owner", "__since", "since_seq"])
+
+
 def position_owners(
     rows: DataFrame,
     keys: list[str],
@@ -109,9 +132,13 @@ def position_owners(
     time: str = "time",
     initial: DataFrame | None = None,
     partitions: int | None = None,
+    takeovers: bool = False,
 ) -> DataFrame:
     """One row per group with an owner: keys, owner, since, since_seq, first_seq.
 
+    With ``takeovers`` the result is instead one row per takeover (the first
+    owner included): keys, owner, since, since_seq.
+
     ``first_seq`` is the seq of the group's first row with a valid time.  With
     ``initial`` (a previous result of this function) the fold resumes from that
     saved state, which lets a table of owners be updated batch by batch.
@@ -177,6 +204,8 @@ def position_owners(
             if state[:3] != exits[s][:3] and order_of[s][1] is not None:
                 pending.add(order_of[s][1])
             exits[s] = state
+    if takeovers:
+        return _takeover_rows(spark, ordered, n, key_names, keys, key_types, exits, order_of, stretches, split_keys, cond)
     rows_out = []
     for s, (prev, nxt) in order_of.items():
         if nxt is None:
@@ -197,6 +226,33 @@ def position_owners(
     )
 
 
+def _takeover_rows(spark, ordered, n, key_names, keys, key_types, exits, order_of, stretches, split_keys, cond) -> DataFrame:
+    """Takeovers of every group: first stretches and unsplit groups from the
+    plain fold, later stretches folded again from their settled entry states."""
+    schema = T.StructType(
+        [T.StructField(k, T.StringType()) for k in key_names]
+        + [
+            T.StructField("__pid", T.IntegerType()),
+            T.StructField("owner", T.StringType()),
+            T.StructField("__since", T.LongType()),
+            T.StructField("since_seq", T.LongType()),
+        ]
+    )
+    entries = {s: exits[prev] for s, (prev, _) in order_of.items() if prev is not None}
+    plain = ordered.mapInPandas(lambda it: _takeover_partition(it, n, {}, False), schema)
+    later = ordered.mapInPandas(lambda it: _takeover_partition(it, n, entries, True), schema)
+    continuing = spark.createDataFrame([(*s[0], s[1]) for s in entries], T.StructType(schema.fields[: n + 1]))
+    join_keys = [*key_names, "__pid"]
+    plain = plain.join(continuing, [plain[k].eqNullSafe(continuing[k]) for k in join_keys], "left_anti")
+    allrows = plain.unionByName(later)
+    return allrows.select(
+        *[F.col(f"__k{i}").cast(key_types[k]).alias(k) for i, k in enumerate(keys)],
+        "owner",
+        F.timestamp_micros("__since").alias("since"),
+        "since_seq",
+    )
+
+
 def _stretch_order(exits: dict) -> dict:
     """(previous, next) stretch of every stretch of a split group, in partition order."""
     by_group: dict = {}

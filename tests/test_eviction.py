@@ -131,3 +131,45 @@ def test_one_large_group_over_many_partitions(spark):
     got = position_owners(df, ["playlist_id", "position"], time="observed_at", partitions=40).collect()
     state = fold_owner(plain)
     assert [(r["owner"], r["since_seq"]) for r in got] == [(state[0], state[2])]
+
+
+def _takeovers(rows):
+    out, state = [], None
+    for seq, title, t in rows:
+        if t is None:
+            continue
+        if state is None or (title != state[0] and t > state[1]):
+            state = (title, t, seq)
+            out.append((title, seq))
+    return out
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(events, min_size=1, max_size=3), st.integers(1, 9))
+def test_takeovers_match_sequential_rules(spark, groups, parts):
+    rows, expected = [], set()
+    seq = 0
+    for pos, arrivals in enumerate(groups, start=1):
+        group_rows = []
+        for title, s in arrivals * 2:
+            seq += 1
+            group_rows.append((seq, title, s))
+            rows.append(("PL", pos, seq, title, None if s is None else T0 + dt.timedelta(seconds=s)))
+        expected |= {(pos, title, sq) for title, sq in _takeovers(group_rows)}
+    df = spark.createDataFrame(rows, "playlist_id STRING, position INT, seq BIGINT, title STRING, observed_at TIMESTAMP")
+    got = position_owners(df, ["playlist_id", "position"], time="observed_at", partitions=parts, takeovers=True)
+    assert {(r["position"], r["owner"], r["since_seq"]) for r in got.collect()} == expected
+
+
+def test_open_tenure_is_the_current_owner(spark, sf001):
+    from chartrank.plans import common, topic
+
+    history = common.history(spark, sf001)
+    tenures = topic.position_tenures(history)
+    open_ = {(r["playlist_id"], r["position"]): (r["title"], r["since_seq"]) for r in tenures.where("until IS NULL").collect()}
+    owners = {
+        (r["playlist_id"], r["position"]): (r["owner"], r["since_seq"])
+        for r in position_owners(history, ["playlist_id", "position"], time="observed_at").collect()
+    }
+    assert open_ == owners
+    assert tenures.where("until_seq <= since_seq").count() == 0
