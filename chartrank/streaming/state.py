@@ -13,7 +13,6 @@ from chartrank.operators.decode import decode_messages, to_history
 from chartrank.operators.eviction import fold_group_rows
 from chartrank.operators.versioned import VersionedTable
 from chartrank.session import ship_by_value
-from chartrank.streaming.ingest import distinct_stream
 from chartrank.streaming.sources import run_available
 
 ship_by_value(__name__)
@@ -49,8 +48,12 @@ def owner_updates(history: DataFrame) -> DataFrame:
 
 
 def start_owner_stream(messages: DataFrame, table: VersionedTable, checkpoint: str):
-    """Keep the owner table current: each batch's owner changes are merged by key."""
-    history = to_history(decode_messages(distinct_stream(messages)).where(F.col("reason").isNull()))
+    """Keep the owner table current: each batch's owner changes are merged by key.
+
+    A copy of a message repeats a row's title, time and seq, which never changes
+    the fold, so copies need no removal here.
+    """
+    history = to_history(decode_messages(messages).where(F.col("reason").isNull()))
     updates = owner_updates(history)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -54,9 +54,11 @@ def test_ingest_resumes_after_restart(spark, sf001, batch_history):
     assert _rows(ingest.read_history(spark, hist), cols) == _rows(batch_history, cols)
 
 
-def test_stream_owner_equals_sequential_fold(spark, sf001, batch_history):
-    got = {(r["playlist_id"], r["position"]): (r["title"], r["since_seq"]) for r in streams.stream_position_owner_job(spark, sf001).collect()}
-    pdf = batch_history.toPandas()
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_owner_equals_sequential_fold(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = {(r["playlist_id"], r["position"]): (r["title"], r["since_seq"]) for r in streams.stream_position_owner_job(spark, tables).collect()}
+    pdf = topic_history(common.messages(spark, tables)).toPandas()
     expected = {}
     for key, g in pdf.groupby(["playlist_id", "position"], dropna=False):
         rows = sorted((int(s), t, None if pd.isna(o) else o) for s, t, o in zip(g["seq"], g["title"], g["observed_at"]))
@@ -73,9 +75,11 @@ def test_owner_merge_equals_stream_owner(spark, sf001):
     assert _rows(merged, cols) == _rows(full, cols)
 
 
-def test_current_chart_is_latest_seq(spark, sf001, batch_history):
-    got = streams.stream_current_chart_job(spark, sf001)
-    latest = batch_history.groupBy("playlist_id", "position").agg(F.max("seq").alias("seq"))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_current_chart_is_latest_seq(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = streams.stream_current_chart_job(spark, tables)
+    latest = topic_history(common.messages(spark, tables)).groupBy("playlist_id", "position").agg(F.max("seq").alias("seq"))
     assert _rows(got, ["playlist_id", "position", "seq"]) == _rows(latest, ["playlist_id", "position", "seq"])
 
 
@@ -99,16 +103,20 @@ def test_retrain_uses_per_record_history(spark, sf001, batch_history):
     assert _rows(got, ["playlist_id", "title", "position", "n"]) == _rows(expected, ["playlist_id", "title", "position", "n"])
 
 
-def test_dedupe_keeps_lowest_offset_per_body(spark, sf001):
-    got = streams.stream_dedupe_messages_job(spark, sf001).toPandas()
-    raw = pd.read_parquet(os.path.join(sf001, "chart_messages.parquet"))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_dedupe_keeps_lowest_offset_per_body(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = streams.stream_dedupe_messages_job(spark, tables).toPandas()
+    raw = pd.read_parquet(os.path.join(tables, "chart_messages.parquet"))
     raw["k"] = raw["key"].map(lambda b: None if b is None else bytes(b).decode())
     raw["v"] = raw["value"].map(lambda b: bytes(b).decode())
     best = raw.sort_values("offset").drop_duplicates(["k", "v"])
     assert sorted(zip(got["partition"], got["offset"])) == sorted(zip(best["partition"], best["offset"]))
 
 
-def test_hourly_activity_counts(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_hourly_activity_counts(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     got = {(r["playlist_id"], r["hour"]): (r["messages"], r["accepted"], r["titles"]) for r in streams.stream_hourly_activity_job(spark, sf001).collect()}
     msgs = common.messages(spark, sf001).dropDuplicates(["partition", "offset"])
     acc = accepted_messages(common.messages(spark, sf001), "timestamp")
