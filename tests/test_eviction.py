@@ -172,4 +172,11 @@ def test_open_tenure_is_the_current_owner(spark, sf001):
         for r in position_owners(history, ["playlist_id", "position"], time="observed_at").collect()
     }
     assert open_ == owners
-    assert tenures.where("until_seq <= since_seq").count() == 0
+    chains = {}
+    for r in tenures.collect():
+        chains.setdefault((r["playlist_id"], r["position"]), []).append((r["since_seq"], r["until_seq"], r["since"], r["until"]))
+    for rows in chains.values():
+        rows.sort()
+        for (s1, u1, _, until1), (s2, _, since2, _) in zip(rows, rows[1:]):
+            assert u1 == s2 and until1 == since2
+        assert rows[-1][1] is None
