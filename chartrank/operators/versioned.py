@@ -20,6 +20,9 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.keys = keys
+        # Versions committed so far, read from the manifest once and then kept
+        # up to date by this instance's own writes (one job or stream owns it).
+        self._known: set[int] | None = None
 
     def _version_path(self, version: int) -> str:
         return os.path.join(self.path, f"v={version:09d}")
@@ -28,13 +31,15 @@ class VersionedTable:
         return os.path.join(self.path, "_manifest")
 
     def versions(self) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(self._manifest()).select("version").distinct().collect()
-        except Exception as err:  # no manifest yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted(r["version"] for r in rows)
+        if self._known is None:
+            try:
+                rows = self.spark.read.parquet(self._manifest()).select("version").distinct().collect()
+                self._known = {r["version"] for r in rows}
+            except Exception as err:  # no manifest yet
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                self._known = set()
+        return sorted(self._known)
 
     def latest(self, before: int | None = None) -> int | None:
         vs = [v for v in self.versions() if before is None or v < before]
@@ -52,6 +57,8 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._version_path(version))
         self.spark.createDataFrame([(version,)], "version BIGINT").write.mode("append").parquet(self._manifest())
+        if self._known is not None:
+            self._known.add(version)
 
     def upsert(self, updates: DataFrame, version: int, prefer: Column | str | None = None) -> None:
         """New version = previous rows whose key is not updated, plus the updates.
