@@ -303,63 +303,63 @@ def _h(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common.history(spark, tables_dir)
 
 
-def poll_sessions_job(spark, tables_dir):
+def poll_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return poll_sessions(_h(spark, tables_dir))
 
 
-def missed_polls_job(spark, tables_dir):
+def missed_polls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missed_polls(_h(spark, tables_dir))
 
 
-def position_movement_job(spark, tables_dir):
+def position_movement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return position_movement(_h(spark, tables_dir))
 
 
-def chart_dropouts_job(spark, tables_dir):
+def chart_dropouts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chart_dropouts(_h(spark, tables_dir))
 
 
-def daily_churn_job(spark, tables_dir):
+def daily_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_churn(_h(spark, tables_dir))
 
 
-def number_one_runs_job(spark, tables_dir):
+def number_one_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_one_runs(_h(spark, tables_dir))
 
 
-def daily_playlist_summary_job(spark, tables_dir):
+def daily_playlist_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_playlist_summary(_h(spark, tables_dir))
 
 
-def title_chart_runs_job(spark, tables_dir):
+def title_chart_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_chart_runs(_h(spark, tables_dir))
 
 
-def view_velocity_job(spark, tables_dir):
+def view_velocity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return view_velocity(_h(spark, tables_dir))
 
 
-def counter_regressions_job(spark, tables_dir):
+def counter_regressions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counter_regressions(_h(spark, tables_dir))
 
 
-def artist_leaderboard_job(spark, tables_dir):
+def artist_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return artist_leaderboard(_h(spark, tables_dir))
 
 
-def cross_playlist_presence_job(spark, tables_dir):
+def cross_playlist_presence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cross_playlist_presence(_h(spark, tables_dir))
 
 
-def regional_top_titles_job(spark, tables_dir):
+def regional_top_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regional_top_titles(_h(spark, tables_dir), common.table(spark, tables_dir, "playlists"))
 
 
-def approx_distinct_titles_by_region_day_job(spark, tables_dir):
+def approx_distinct_titles_by_region_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_titles_by_region_day(_h(spark, tables_dir), common.table(spark, tables_dir, "playlists"))
 
 
-def approx_streams_quantiles_by_position_job(spark, tables_dir):
+def approx_streams_quantiles_by_position_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_streams_quantiles_by_position(_h(spark, tables_dir))
 
 

@@ -143,32 +143,32 @@ def _lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common.table(spark, tables_dir, "history_lines")
 
 
-def history_text_scan_job(spark, tables_dir):
+def history_text_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_text_scan(_lines_table(spark, tables_dir))
 
 
-def legacy_history_import_job(spark, tables_dir):
+def legacy_history_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy_history_import(_lines_table(spark, tables_dir))
 
 
-def legacy_line_rejects_job(spark, tables_dir):
+def legacy_line_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quarantine table (with the raw line) and return its reasons."""
     path = os.path.join(new_run_dir(spark, "legacy_line_rejects"), "quarantine")
     line_quarantine(_lines_table(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("file_name", "line_no", "reason")
 
 
-def position_owner_job(spark, tables_dir):
+def position_owner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy_position_owner(_lines_table(spark, tables_dir))
 
 
-def evict_displaced_job(spark, tables_dir):
+def evict_displaced_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy_evict_displaced(_lines_table(spark, tables_dir))
 
 
-def current_tenure_job(spark, tables_dir):
+def current_tenure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy_current_tenure(_lines_table(spark, tables_dir))
 
 
-def history_union_job(spark, tables_dir):
+def history_union_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_union(legacy_history_import(_lines_table(spark, tables_dir)), common.history(spark, tables_dir))

@@ -237,7 +237,7 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return common.table(spark, tables_dir, "playlist_responses"), common.table(spark, tables_dir, "video_responses")
 
 
-def poll_snapshot_events_job(spark, tables_dir):
+def poll_snapshot_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the events and the reject output next to each other; return the events."""
     p, v = _tables(spark, tables_dir)
     out = new_run_dir(spark, "poll_snapshot_events")
@@ -246,27 +246,27 @@ def poll_snapshot_events_job(spark, tables_dir):
     return spark.read.parquet(os.path.join(out, "events")).select(*HISTORY_COLUMNS)
 
 
-def unavailable_items_job(spark, tables_dir):
+def unavailable_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unavailable_items(*_tables(spark, tables_dir))
 
 
-def report_line_job(spark, tables_dir):
+def report_line_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_line(poll_snapshot_events(*_tables(spark, tables_dir)))
 
 
-def playlist_top_n_job(spark, tables_dir):
+def playlist_top_n_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return playlist_top_n(common.table(spark, tables_dir, "playlist_responses"))
 
 
-def title_mismatch_report_job(spark, tables_dir):
+def title_mismatch_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_mismatch_report(*_tables(spark, tables_dir))
 
 
-def truncated_responses_job(spark, tables_dir):
+def truncated_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return truncated_responses(common.table(spark, tables_dir, "playlist_responses"))
 
 
-def video_dimension_upsert_job(spark, tables_dir):
+def video_dimension_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the video dimension into a table by video_id (newer fetch wins), twice:
     the second merge of the same responses changes nothing."""
     from chartrank.operators.versioned import VersionedTable
@@ -278,7 +278,7 @@ def video_dimension_upsert_job(spark, tables_dir):
     return store.read()
 
 
-def video_view_velocity_job(spark, tables_dir):
+def video_view_velocity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return video_view_velocity(common.table(spark, tables_dir, "video_responses"))
 
 

@@ -53,13 +53,13 @@ def stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_history(spark, hist)
 
 
-def stream_ingest_consumer_clock_job(spark, tables_dir):
+def stream_ingest_consumer_clock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History stamped with the consumer's clock; the producer time is kept beside it."""
     hist, _ = ingest_history(spark, tables_dir, consumer_clock=True)
     return spark.read.parquet(hist).select(*HISTORY_COLUMNS, "event_observed_at")
 
 
-def stream_position_owner_job(spark, tables_dir):
+def stream_position_owner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_position_owner")
     table = VersionedTable(spark, os.path.join(run, "owners"), OWNER_KEYS)
     for _ in range(2):
@@ -67,7 +67,7 @@ def stream_position_owner_job(spark, tables_dir):
     return table.read().select("playlist_id", "position", "title", "since", "since_seq")
 
 
-def stream_current_chart_job(spark, tables_dir):
+def stream_current_chart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_current_chart")
     table = VersionedTable(spark, os.path.join(run, "chart"), OWNER_KEYS)
     for _ in range(2):
@@ -77,7 +77,7 @@ def stream_current_chart_job(spark, tables_dir):
     )
 
 
-def stream_dedupe_messages_job(spark, tables_dir):
+def stream_dedupe_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_dedupe")
     out = os.path.join(run, "messages")
     for _ in range(2):
@@ -85,7 +85,7 @@ def stream_dedupe_messages_job(spark, tables_dir):
     return dedupe.read_deduped(spark, out)
 
 
-def stream_hourly_activity_job(spark, tables_dir):
+def stream_hourly_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed hours come from the stream's append output; hours still open when
     the stream stops are flushed from the same source."""
     run = new_run_dir(spark, "stream_hourly_activity")
@@ -102,7 +102,7 @@ def stream_hourly_activity_job(spark, tables_dir):
     return closed.unionByName(tail.join(closed.select("playlist_id", "hour"), ["playlist_id", "hour"], "left_anti"))
 
 
-def stream_event_time_windows_job(spark, tables_dir):
+def stream_event_time_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_event_time_windows")
     out = os.path.join(run, "windows")
     activity.start_event_time_windows(_source(spark, tables_dir), out, os.path.join(run, "checkpoint"))
@@ -111,7 +111,7 @@ def stream_event_time_windows_job(spark, tables_dir):
     return spark.read.parquet(out)
 
 
-def approx_top_titles_stream_job(spark, tables_dir):
+def approx_top_titles_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "approx_top_titles")
     path = os.path.join(run, "summary")
     for _ in range(2):
@@ -119,21 +119,21 @@ def approx_top_titles_stream_job(spark, tables_dir):
     return heavy_hitters.report(spark, path)
 
 
-def relay_forward_job(spark, tables_dir):
+def relay_forward_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "relay_forward")
     topic = os.path.join(run, "topic")
     relay.start_relay(_source(spark, tables_dir), topic, os.path.join(run, "metrics"), os.path.join(run, "checkpoint"))
     return relay.read_forwarded(spark, topic)
 
 
-def stream_dual_sink_job(spark, tables_dir):
+def stream_dual_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_dual_sink")
     for _ in range(2):
         dual_sink.start_dual_sink(_source(spark, tables_dir), run, os.path.join(run, "checkpoint"))
     return dual_sink.dual_sink_result(spark, run)
 
 
-def retrain_from_history_job(spark, tables_dir):
+def retrain_from_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the topic into the history, evict per record as the live consumer
     would, store that as a new history version, and refit the predictions."""
     hist, _ = ingest_history(spark, tables_dir)
@@ -171,7 +171,7 @@ def apply_day(table: VersionedTable, rows: DataFrame, version: int) -> None:
     table.write(position_owners(rows, OWNER_KEYS, time="observed_at", initial=prev), version)
 
 
-def position_owner_merge_job(spark, tables_dir):
+def position_owner_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "position_owner_merge")
     table = VersionedTable(spark, os.path.join(run, "owners"), OWNER_KEYS)
     out = position_owner_merge(spark, _messages(spark, tables_dir), table)
