@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from chartrank.operators.decode import topic_history
 from chartrank.operators.versioned import VersionedTable
 from chartrank.plans import common, exports, legacy, models, responses
 from chartrank.session import new_run_dir
