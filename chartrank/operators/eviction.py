@@ -184,7 +184,9 @@ def position_owners(
     def run(entries: dict, only_entries: bool) -> DataFrame:
         return ordered.mapInPandas(lambda it: _fold_partition(it, n, entries, only_entries), out_schema)
 
-    stretches = run({}, False).persist()
+    # Written once to the checkpoint folder: both uses below read it back, and
+    # no executor memory stays pinned after the call (it runs per micro-batch).
+    stretches = run({}, False).checkpoint(eager=True)
     split_keys = stretches.groupBy(*key_names).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").drop("__n")
     cond = [stretches[k].eqNullSafe(split_keys[k]) for k in key_names]
     split = stretches.join(split_keys, cond, "left_semi").collect()

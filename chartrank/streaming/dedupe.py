@@ -30,7 +30,8 @@ def start_dedupe(messages: DataFrame, out_path: str, checkpoint: str):
         lowest = batch.groupBy("key", "value").agg(
             F.min_by(F.struct("partition", "offset", "timestamp"), F.col("offset")).alias("__m")
         ).select(F.col("__m.partition").alias("partition"), F.col("__m.offset").alias("offset"), F.col("__m.timestamp").alias("timestamp"), "key", "value")
-        lowest = lowest.persist()
+        cached = lowest.persist()
+        lowest = cached
         start = lowest.agg(F.min("timestamp")).first()[0]
         if start is not None and os.path.exists(out_path):
             earlier = spark.read.parquet(out_path).where(
@@ -40,6 +41,7 @@ def start_dedupe(messages: DataFrame, out_path: str, checkpoint: str):
             cond = lowest["key"].eqNullSafe(earlier["key"]) & (lowest["value"] == earlier["value"])
             lowest = lowest.join(earlier.select("key", "value"), cond, "left_anti")
         lowest.write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
+        cached.unpersist()
 
     return run_available(text.writeStream.foreachBatch(per_batch), checkpoint)
 

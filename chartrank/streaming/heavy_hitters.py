@@ -27,11 +27,12 @@ K = 2000
 REPORT_SHARE = 0.001
 
 
-def reduce_summary(counts: DataFrame, k: int = K) -> tuple[DataFrame, int]:
+def reduce_summary(counts: DataFrame, k: int = K) -> tuple[DataFrame, int, DataFrame]:
     """Keep the k largest counters minus the (k+1)-th largest value.
 
-    Returns the summary rows (title, cnt) and the amount subtracted.  Only the
-    k+1 largest counters are ordered (a bounded top-k), never all titles.
+    Returns the summary rows (title, cnt), the amount subtracted and the cached
+    top-k frame (to release after use).  Only the k+1 largest counters are
+    ordered (a bounded top-k), never all titles.
     """
     top = counts.orderBy(F.desc("cnt"), F.asc("title")).limit(k + 1)
     w = Window.orderBy(F.desc("cnt"), F.asc("title"))
@@ -39,7 +40,7 @@ def reduce_summary(counts: DataFrame, k: int = K) -> tuple[DataFrame, int]:
     cut_row = top.where(F.col("__r") == k + 1).select("cnt").first()
     cut = int(cut_row[0]) if cut_row else 0
     kept = top.where(F.col("__r") <= k).select("title", (F.col("cnt") - F.lit(cut)).alias("cnt")).where(F.col("cnt") > 0)
-    return kept, cut
+    return kept, cut, top
 
 
 def _summary(state_path: str) -> str:
@@ -58,12 +59,13 @@ def start_heavy_hitters(messages: DataFrame, state_path: str, checkpoint: str, k
         counts = batch.groupBy("title").agg(F.count(F.lit(1)).alias("cnt"))
         prev_rows, prev_n, prev_d = _previous(spark, state_path, batch_id)
         merged = prev_rows.unionByName(counts).groupBy("title").agg(F.sum("cnt").alias("cnt"))
-        kept, cut = reduce_summary(merged, k)
+        kept, cut, top = reduce_summary(merged, k)
         batch_n = counts.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
         kept.write.mode("overwrite").parquet(os.path.join(_summary(state_path), f"batch_id={batch_id}"))
         spark.createDataFrame([(prev_n + batch_n, prev_d + cut)], "n BIGINT, d BIGINT").write.mode("overwrite").parquet(
             os.path.join(_meta(state_path), f"batch_id={batch_id}")
         )
+        top.unpersist()
 
     return run_available(titles.writeStream.foreachBatch(per_batch), checkpoint)
 
