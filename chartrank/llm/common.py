@@ -3,10 +3,17 @@ folds, skew-free deduplication and connected components."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chartrank.session import new_run_dir, ship_by_value
 
-from chartrank.session import new_run_dir
+ship_by_value(__name__)
 
 _stored: list[str] = []
 
@@ -42,6 +49,38 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(folds)), F.lit(0)) == fold
 
 
+def map_texts(docs: DataFrame, compute: Callable[[list], dict], added: str, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of ``docs`` and those that ``compute`` makes from each whole text.
+
+    ``compute`` takes a list of texts, nulls included, and returns a list for
+    each column of the schema ``added``, whose names ``keep`` may not hold.
+    Other columns pass through untouched, whatever their type.
+    """
+    schema = StructType([docs.schema[c] for c in keep] + StructType.fromDDL(added).fields)
+    names = StructType.fromDDL(added).names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                made = compute(part.column(part.num_columns - 1).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(i) for i in range(len(keep))] + [pa.array(made[n]) for n in names], [*keep, *names])
+
+    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(run, schema)
+
+
+def sampled_texts(docs: DataFrame, ids: DataFrame, rows: int) -> pd.DataFrame:
+    """Texts of at most ``rows`` of the ``ids`` (doc_id and labels), chosen by the hash of the id, on the driver.
+
+    Only ids are sorted; the few chosen ones then filter the documents.  Null
+    ids and texts take no part.
+    """
+    chosen = ids.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), *ids.columns).limit(rows)
+    texts = docs.select("doc_id", "text").where("text is not null")
+    return texts.join(F.broadcast(chosen), "doc_id").drop("doc_id").toPandas().sort_values("text", ignore_index=True)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex it reaches.
 

@@ -9,15 +9,12 @@ the variants therefore finds every pair, and the bit distance verifies it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartrank.llm.common import connected_components, store
+from chartrank.llm.common import connected_components, map_texts, store
 from chartrank.session import ship_by_value
 from chartrank.sources.tables import read_table
 
@@ -54,13 +51,10 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id and the fingerprint of each whole text, as a signed long ``fp``."""
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([fingerprint(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": values.astype(np.int64)})
+    def hashed(texts: list[str | None]) -> dict:
+        return {"fp": np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).astype(np.int64)}
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(hashed, f"doc_id {kind}, fp long")
+    return map_texts(docs, hashed, "fp long", ["doc_id"])
 
 
 def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
