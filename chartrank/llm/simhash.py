@@ -104,6 +104,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
+def keep_one(docs: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id, with all its columns.
+
+    Documents without an id come after all others, and of rows that repeat an id one stays.
+    """
+    unnamed = F.lit(2**63 - 1) - F.xxhash64("text").bitwiseAND(F.lit(2**61 - 1))
+    docs = docs.withColumn("__row", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    groups = near_duplicates(docs.select(F.col("__row").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row")).distinct()
+    return docs.join(first, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
+
+
 def near_duplicate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates(read_table(spark, tables_dir, "documents"))
