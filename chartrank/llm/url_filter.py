@@ -18,13 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartrank.llm.common import store
 from chartrank.session import ship_by_value
 from chartrank.sources.tables import read_table
 
 ship_by_value(__name__)
 
-MAX_LISTED = 20_000_000  # listed keys per cascade; its filters then take about 100 MB
+MAX_LISTED = 3_000_000  # keys per list: their hashes, and as many of false positives, pass through the driver
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -63,50 +62,40 @@ def listed(levels: list[Level], h1: np.ndarray, h2: np.ndarray) -> np.ndarray:
     return member
 
 
-def _level(keys: DataFrame, count: int, depth: int, hashes: int) -> Level:
-    """One filter over ``keys`` (h1, h2): its bits are combined on the executors."""
-    slots = max(8, math.ceil(count * hashes / math.log(2)))
-
-    @F.pandas_udf("array<long>")
-    def slots_udf(h1: pd.Series, h2: pd.Series) -> pd.Series:
-        return pd.Series(list(slots_of(h1.to_numpy(), h2.to_numpy(), depth, slots, hashes).astype(np.int64)))
-
-    slot = keys.select(F.explode(slots_udf("h1", "h2")).alias("slot"))
-    octets = (
-        slot.groupBy(F.expr("slot div 8").alias("at"))
-        .agg(F.bit_or(F.expr("shiftleft(1, cast(slot % 8 as int))")).alias("bits"))
-        .toPandas()
-    )
-    bits = np.zeros(slots // 8 + 1, dtype=np.uint8)
-    bits[octets["at"].to_numpy(dtype=np.int64)] = octets["bits"].to_numpy(dtype=np.uint8)
-    return Level(bits, slots, hashes)
+def _level(h1: np.ndarray, h2: np.ndarray, depth: int, hashes: int) -> Level:
+    """One filter over the keys with these hashes."""
+    slots = max(8, math.ceil(len(h1) * hashes / math.log(2)))
+    bits = np.zeros((slots + 7) // 8 * 8, dtype=np.uint8)
+    bits[slots_of(h1, h2, depth, slots, hashes).astype(np.int64)] = 1
+    return Level(np.packbits(bits, bitorder="little"), slots, hashes)
 
 
 def build_cascade(universe: DataFrame, keys: DataFrame, universe_size: int) -> list[Level]:
     """Filters that separate the listed ``keys`` from the rest of ``universe``.
 
-    Both hold a string column ``key``; ``universe`` may repeat keys, and only
-    the keys that pass the first filter are shuffled.  Raises ValueError for
-    more than ``MAX_LISTED`` keys, whose filters would be too large to send to
-    every task.  An empty list gives an empty cascade, which lists nothing.
+    Both hold a string column ``key``; ``universe`` may repeat keys.  The first
+    filter is sized to let through about as many unlisted keys as there are
+    listed ones, so what the further levels are made of is as bounded as the
+    list, whatever the size of the universe.  Raises ValueError for more than
+    ``MAX_LISTED`` keys.  An empty list gives an empty cascade, which lists nothing.
     """
-    hashed = lambda df: df.select("key", *key_hashes(F.col("key")))
-    keys = hashed(keys.where("key is not null").distinct())
-    count = keys.count()
-    if count > MAX_LISTED:
+    keys = keys.where("key is not null").distinct().select("key", *key_hashes(F.col("key")))
+    if (count := keys.count()) > MAX_LISTED:
         raise ValueError(f"{count} listed keys; a cascade takes {MAX_LISTED} at most")
     if not count:
         return []
+    hashes_of = lambda df: tuple(df.select("h1", "h2").toPandas().to_numpy(dtype=np.int64).T.copy())
+    right = hashes_of(keys)
     rate = min(0.5, max(2.0**-40, count * math.sqrt(0.5) / max(universe_size, 1)))
-    levels = [_level(keys, count, 0, math.ceil(-math.log2(rate)))]
-    passed = hashed(universe).where(_passes(levels[0], 0)).distinct()
-    wrong = store(passed.join(keys.select("key"), "key", "left_anti"), "cascade")
-    right = keys
-    while count := wrong.count():
+    levels = [_level(*right, 0, math.ceil(-math.log2(rate)))]
+    passed = universe.select("key", *key_hashes(F.col("key"))).where(_passes(levels[0], 0)).distinct()
+    wrong = hashes_of(passed.join(keys.select("key"), "key", "left_anti"))
+    while len(wrong[0]):
         depth = len(levels)
-        levels.append(_level(wrong, count, depth, 1))
-        # The keys just encoded are now on the right side; the others that pass are wrong.
-        right, wrong = wrong, store(right.where(_passes(levels[-1], depth)), "cascade")
+        levels.append(_level(*wrong, depth, 1))
+        # The keys just encoded are on the right side now; those of the other side that pass are wrong.
+        through = passes(levels[-1], depth, *right)
+        right, wrong = wrong, (right[0][through], right[1][through])
     return levels
 
 
