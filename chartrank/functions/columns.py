@@ -19,6 +19,8 @@ ARTIST_SEPARATOR = " - "
 # Header line of the legacy eight-column history files.
 LEGACY_HEADER = "Id,DateTime,Title,Artist,Likes,Comments,Streams,Position"
 
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+'  # a quoted cell up to its closing quote
+
 
 def comma_to_dash(c: Column) -> Column:
     """Every comma becomes a dash, as the history store has always done; nothing is trimmed."""
@@ -40,12 +42,12 @@ def parse_event_time(text: Column) -> Column:
 
 def digits_to_long(text: Column) -> Column:
     """A string of ASCII decimal digits as BIGINT; NULL otherwise or on overflow."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
 
 
 def integer_text_to_long(text: Column) -> Column:
     """An optionally signed decimal integer as BIGINT; NULL otherwise or on overflow."""
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def utc_day(ts: Column) -> Column:
@@ -80,21 +82,9 @@ def r2_label(r2: Column) -> Column:
     )
 
 
-def csv_cell(c: Column) -> Column:
-    """One CSV cell: NULL is empty, a cell with a comma, quote or line break is quoted
-    with inner quotes doubled, and an empty string is written as two quotes."""
-    text = c.cast("string")
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return (
-        F.when(text.isNull(), F.lit(""))
-        .when(text == "", F.lit('""'))
-        .when(text.rlike('[,"\r\n]'), quoted)
-        .otherwise(text)
-    )
-
-
 def legacy_csv_cell(c: Column) -> Column:
-    """Cell of the legacy layout: like ``csv_cell`` but an empty string stays empty."""
+    """Cell of the legacy layout: null and empty text are empty; a cell with a comma,
+    quote or line break is quoted, with inner quotes doubled."""
     text = c.cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.isNull(), F.lit("")).when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
@@ -104,14 +94,16 @@ def split_csv_line(line: Column) -> Column:
     """Split one CSV record into its unquoted cells (ARRAY<STRING>).
 
     Cells are separated by commas; a cell that starts with a double quote runs to
-    its closing quote and may hold commas; a doubled quote inside it is one quote.
-    Empty cells stay empty strings; an unterminated quoted cell runs to the end.
+    its closing quote and may hold commas; a doubled quote inside it is one quote,
+    and text after the closing quote belongs to the cell.  Empty cells stay empty
+    strings; an unterminated quoted cell runs to the end.
     """
-    raw = F.regexp_extract_all(line, F.lit('(?:^|,)("(?:[^"]|"")*"?|[^,]*)'), F.lit(1))
+    # A comma before every cell, and no backtracking into cells however long they are.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_QUOTED}\"?[^,]*+|[^,]*+)"), F.lit(1))
+    part = lambda cell, i: F.regexp_extract(cell, rf'(?s)^"({_QUOTED[1:]})"?(.*)$', i)
     return F.transform(
         raw,
         lambda cell: F.when(
-            cell.startswith('"'),
-            F.replace(F.regexp_extract(cell, r'^"((?:[^"]|"")*)"?$', 1), F.lit('""'), F.lit('"')),
+            cell.startswith('"'), F.concat(F.replace(part(cell, 1), F.lit('""'), F.lit('"')), part(cell, 2))
         ).otherwise(cell),
     )

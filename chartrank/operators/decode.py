@@ -25,13 +25,28 @@ from chartrank.schemas import HISTORY_COLUMNS
 REJECT_REASONS = ["no_key", "bad_json", "no_title", "bad_streams", "bad_position"]
 
 
+# Follows a body in the array it is parsed in: it is only found there if the body is one whole value.
+BODY_END = "end of the message body"
+
+
+def parsed_body(text: Column) -> Column:
+    """The body as element 0 of a VARIANT array; NULL if it is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{BODY_END}"]')))
+
+
+def is_one_object(parsed: str, text: Column) -> Column:
+    """Whether the body parsed into column ``parsed`` is a single JSON object with nothing after it."""
+    end = F.expr(f"try_variant_get({parsed}, '$[1]', 'string')")
+    return F.coalesce(end == BODY_END, F.lit(False)) & text.rlike(r"^\s*\{")
+
+
 def _json_type(name: str) -> Column:
     """Variant type name of a top-level field: BIGINT, STRING, DECIMAL(..), VOID, ... or NULL if absent."""
-    return F.expr(f"schema_of_variant(variant_get(__p, '$.{name}'))")
+    return F.expr(f"schema_of_variant(variant_get(__p, '$[0].{name}'))")
 
 
 def _typed(name: str, sql_type: str) -> Column:
-    return F.expr(f"try_variant_get(__p, '$.{name}', '{sql_type}')")
+    return F.expr(f"try_variant_get(__p, '$[0].{name}', '{sql_type}')")
 
 
 def _counter(name: str) -> Column:
@@ -61,9 +76,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "timestamp",
         F.col("key").cast("string").alias("playlist_id"),
         text.alias("value_text"),
-        F.try_parse_json(text).alias("__p"),
+        parsed_body(text).alias("__p"),
     ).withColumn(
-        "__object", F.col("__p").isNotNull() & F.col("value_text").rlike(r"^\s*\{")
+        "__object", is_one_object("__p", F.col("value_text"))
     )
     fields = staged.select(
         "partition",

@@ -67,19 +67,22 @@ class VersionedTable:
         ``prefer`` value (the update on ties).
         """
         prev_v = self.latest(before=version)
+        updates = updates.persist()  # read twice below
         if prev_v is None:
             merged = updates.dropDuplicates(self.keys) if prefer is None else _pick(updates, self.keys, prefer)
         else:
             prev = self.read(prev_v).select(*updates.columns)
             if prefer is None:
-                merged = prev.join(updates.select(*self.keys), _null_safe(prev, updates, self.keys), "left_anti").unionByName(updates)
+                merged = prev.join(updates.select(*self.keys), null_safe(prev, updates, self.keys), "left_anti").unionByName(updates)
             else:
                 tagged = prev.withColumn("__src", F.lit(0)).unionByName(updates.withColumn("__src", F.lit(1)))
                 merged = _pick(tagged, self.keys, prefer, tie="__src").drop("__src")
         self.write(merged, version)
+        updates.unpersist()
 
 
-def _null_safe(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
+def null_safe(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
+    """Join condition on ``keys`` under which null equals null."""
     cond = None
     for k in keys:
         c = a[k].eqNullSafe(b[k])

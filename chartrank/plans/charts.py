@@ -66,7 +66,7 @@ def missed_polls(history: DataFrame, interval_minutes: int = POLL_INTERVAL_MINUT
 
 def title_polls(history: DataFrame) -> DataFrame:
     """(playlist_id, poll_idx, poll_start, title, position): a title's lowest position per poll."""
-    rows = with_polls(history.where(F.col("position").isNotNull()))
+    rows = with_polls(history).where(F.col("position").isNotNull())
     return rows.groupBy("playlist_id", "poll_idx", "poll_start", "title").agg(F.min("position").alias("position"))
 
 
@@ -128,7 +128,7 @@ def daily_churn(history: DataFrame) -> DataFrame:
 
 def number_one_runs(history: DataFrame) -> DataFrame:
     """Runs of consecutive polls (skipping polls without a number one) led by the same title."""
-    rows = with_polls(history.where(F.col("position") == 1))
+    rows = with_polls(history).where(F.col("position") == 1)
     leaders = rows.groupBy("playlist_id", "poll_idx", "poll_start").agg(F.min_by("title", "seq").alias("title"))
     w = Window.partitionBy("playlist_id").orderBy("poll_idx")
     changed = F.lag("title").over(w).isNull() | (F.lag("title").over(w) != F.col("title"))
@@ -169,7 +169,7 @@ def daily_playlist_summary(history: DataFrame) -> DataFrame:
 
 def title_chart_runs(history: DataFrame) -> DataFrame:
     """Each title's life on each playlist: first and last sighting, polls, peak and time at peak."""
-    rows = with_polls(history.where(F.col("position").isNotNull()))
+    rows = with_polls(history).where(F.col("position").isNotNull())
     per_poll = rows.groupBy("playlist_id", "title", "poll_idx").agg(
         F.min(F.struct("position", "observed_at")).alias("__best"),
         F.min("observed_at").alias("__first"),

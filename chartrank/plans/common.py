@@ -10,21 +10,8 @@ from chartrank.sources.tables import read_table
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed topic messages.
-
-    Decoding JSON bodies is CPU-bound; when the stored files yield fewer scan
-    tasks than the session has cores (a small table in few row groups), the
-    rows are spread over all cores first.  Large tables have far more splits
-    than cores and are left as they are.
-    """
-    ensure_utc(spark)
-    df = read_table(spark, tables_dir, "chart_messages")
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        few = df.rdd.getNumPartitions() < cores
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    return df.repartition(cores) if few else df
+    """The landed topic messages."""
+    return table(spark, tables_dir, "chart_messages")
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:

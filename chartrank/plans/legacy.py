@@ -77,7 +77,7 @@ def legacy_history_import(history_lines: DataFrame) -> DataFrame:
 
 
 def _is_int(c: Column) -> Column:
-    return F.coalesce(c.rlike("^-?[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"\A-?[0-9]+\z"), F.lit(False))
 
 
 def line_quarantine(history_lines: DataFrame) -> DataFrame:
@@ -111,6 +111,14 @@ def legacy_position_owner(history_lines: DataFrame) -> DataFrame:
     return owners.select("playlist_id", "position", F.col("owner").alias("title"), "since", "since_seq")
 
 
+def position_takeovers(history_lines: DataFrame) -> DataFrame:
+    """Final owner of every (playlist, position-as-text) group and how often a later row took over."""
+    changes = position_owners(_timed_text_rows(history_lines), OWNER_KEYS, time="__time", takeovers=True)
+    last = F.max_by(F.struct("owner", "since", "since_seq"), "since_seq").alias("last")
+    owners = changes.groupBy(*OWNER_KEYS).agg(last, (F.count(F.lit(1)) - 1).alias("takeovers"))
+    return owners.select(*OWNER_KEYS, F.col("last.owner").alias("title"), "last.since", "last.since_seq", "takeovers")
+
+
 def _evicted(history_lines: DataFrame, per_record: bool) -> DataFrame:
     rows = _timed_text_rows(history_lines)
     owners = position_owners(rows, OWNER_KEYS, time="__time")
@@ -172,3 +180,8 @@ def current_tenure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_union_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_union(legacy_history_import(_lines_table(spark, tables_dir)), common.history(spark, tables_dir))
+
+
+def position_takeovers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owners and takeovers in the lines of slot watchers, most of which watch one position."""
+    return position_takeovers(common.table(spark, tables_dir, "slot_lines"))

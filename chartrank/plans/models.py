@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,6 +137,22 @@ def feature_rows(history: DataFrame) -> DataFrame:
     )
 
 
+def feature_vectors(history: DataFrame) -> DataFrame:
+    """Labelled history rows with title index and view count as one vector, as model trainers take it."""
+    index = title_index(history).select("title", "title_index")
+    rows = history.where(F.col("position").isNotNull()).join(index, "title")
+    vectors = VectorAssembler(inputCols=["title_index", "streams"], outputCol="features").transform(rows)
+    return vectors.select(
+        "playlist_id", "seq", "observed_at", "title", "artist", "likes", "streams", "title_index", "features", "position")
+
+
+def feature_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the training table and return its rows with the vectors as arrays."""
+    path = os.path.join(new_run_dir(spark, "feature_vectors"), "training")
+    feature_vectors(common.history(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path).withColumn("features", vector_to_array("features"))
+
+
 def train_split(history: DataFrame, weights: tuple[float, float] = TRAIN_WEIGHTS, seed: int = 42) -> DataFrame:
     """Assign each labelled row to 'train' or 'test'.
 

@@ -16,22 +16,23 @@ from pyspark.sql import functions as F
 from chartrank.functions.columns import utc_day
 from chartrank.operators.decode import accepted_messages, to_history
 from chartrank.operators.eviction import evict_per_record, position_owners
-from chartrank.operators.versioned import VersionedTable
+from chartrank.operators.versioned import VersionedTable, null_safe
 from chartrank.plans.exports import PREDICTION_INDEX, prediction_documents
 from chartrank.plans.models import rank_prediction
 from chartrank.schemas import HISTORY_COLUMNS
-from chartrank.session import ensure_utc, new_run_dir
+from chartrank.session import ensure_utc, new_run_dir, path_status
 from chartrank.sources import search_index
 from chartrank.sources.tables import table_path
 from chartrank.streaming import activity, dedupe, dual_sink, heavy_hitters, ingest, relay, state
 from chartrank.streaming.sources import landed_stream
 
 OWNER_KEYS = ["playlist_id", "position"]
+FILES_PER_BATCH = 64  # bounds what one micro-batch holds, also in the first run over a large table
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return landed_stream(spark, table_path(tables_dir, "chart_messages"))
+    return landed_stream(spark, table_path(tables_dir, "chart_messages"), max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +64,8 @@ def stream_position_owner_job(spark: SparkSession, tables_dir: str) -> DataFrame
     run = new_run_dir(spark, "stream_position_owner")
     table = VersionedTable(spark, os.path.join(run, "owners"), OWNER_KEYS)
     for _ in range(2):
-        state.start_owner_stream(_source(spark, tables_dir), table, os.path.join(run, "checkpoint"))
-    return table.read().select("playlist_id", "position", "title", "since", "since_seq")
+        state.start_owner_stream(_source(spark, tables_dir), table, os.path.join(run, "log"), os.path.join(run, "checkpoint"))
+    return table.read().select("playlist_id", "position", F.col("owner").alias("title"), "since", "since_seq")
 
 
 def stream_current_chart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,22 +94,28 @@ def stream_hourly_activity_job(spark: SparkSession, tables_dir: str) -> DataFram
     query = None
     for _ in range(2):
         query = activity.start_hourly_activity(_source(spark, tables_dir), out, os.path.join(run, "checkpoint"))
-    progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    closed = spark.read.parquet(out) if os.path.exists(out) else None
-    tail = activity.open_windows(spark, _messages(spark, tables_dir), watermark)
-    if closed is None:
+    tail = activity.open_windows(spark, _messages(spark, tables_dir), _watermark(query))
+    if path_status(spark, out) is None:
         return tail
-    return closed.unionByName(tail.join(closed.select("playlist_id", "hour"), ["playlist_id", "hour"], "left_anti"))
+    closed = spark.read.parquet(out)
+    return closed.unionByName(tail.join(closed, null_safe(tail, closed, ["playlist_id", "hour"]), "left_anti"))
+
+
+def _watermark(query) -> str | None:
+    """Where the event-time watermark of a stopped stream stood."""
+    return ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
 
 
 def stream_event_time_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed hours come from the stream; those still open when it stops are flushed from the same source."""
     run = new_run_dir(spark, "stream_event_time_windows")
     out = os.path.join(run, "windows")
-    activity.start_event_time_windows(_source(spark, tables_dir), out, os.path.join(run, "checkpoint"))
-    if not os.path.exists(out):
-        return activity.event_time_windows(_messages(spark, tables_dir)).limit(0)
-    return spark.read.parquet(out)
+    query = activity.start_event_time_windows(_source(spark, tables_dir), out, os.path.join(run, "checkpoint"))
+    tail = activity.open_event_windows(_messages(spark, tables_dir), _watermark(query))
+    if path_status(spark, out) is None:
+        return tail
+    closed = spark.read.parquet(out)
+    return closed.unionByName(tail.join(closed, null_safe(tail, closed, ["playlist_id", "window_start"]), "left_anti"))
 
 
 def approx_top_titles_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

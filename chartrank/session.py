@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_local_roots: dict[str, str] = {}  # working folders of local sessions that name none
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "chartrank") -> SparkSession:
@@ -45,18 +46,25 @@ def work_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="chartrank-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = _local_roots.setdefault(sc.applicationId, "") or tempfile.mkdtemp(prefix="chartrank-")
+        _local_roots[sc.applicationId] = root
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
 
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``file`` or ``folder``, or None if nothing is there, on any storage that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return None
+    return "file" if files.getFileStatus(where).isFile() else "folder"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job under the shared working folder."""
     path = os.path.join(work_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ["chart_messages", "playlist_responses", "video_responses", "history_lines", "playlists"]
+TABLES = ["chart_messages", "playlist_responses", "video_responses", "history_lines", "slot_lines", "playlists"]
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrank.operators.decode import decode_messages
-from chartrank.streaming.ingest import DEDUPE_DELAY
 from chartrank.streaming.sources import run_available
 
+# Landed copies of a message reach the stream within this much broker time of each other.
+DEDUPE_DELAY = "1 day"
 # Event-time windows accept messages up to this much later than the newest event seen.
 EVENT_LATENESS = "2 hours"
 
@@ -46,13 +47,9 @@ def open_windows(spark: SparkSession, messages_batch: DataFrame, watermark_iso:
     return rows
 
 
-def event_time_windows(messages: DataFrame, lateness: str = EVENT_LATENESS) -> DataFrame:
-    """Snapshots per playlist and event-time hour; messages later than ``lateness``
-    behind the newest event time are dropped by the watermark."""
-    decoded = decode_messages(messages).where(F.col("reason").isNull() & F.col("observed_at").isNotNull())
+def _event_hours(decoded: DataFrame) -> DataFrame:
     return (
-        decoded.withWatermark("observed_at", lateness)
-        .groupBy("playlist_id", F.window("observed_at", "1 hour").alias("w"))
+        decoded.groupBy("playlist_id", F.window("observed_at", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("snapshots"),
             F.approx_count_distinct("title").alias("approx_titles"),
@@ -64,6 +61,23 @@ def event_time_windows(messages: DataFrame, lateness: str = EVENT_LATENESS) -> D
     )
 
 
+def _timed_snapshots(messages: DataFrame) -> DataFrame:
+    return decode_messages(messages).where(F.col("reason").isNull() & F.col("observed_at").isNotNull())
+
+
+def event_time_windows(messages: DataFrame, lateness: str = EVENT_LATENESS) -> DataFrame:
+    """Snapshots per playlist and event-time hour; messages later than ``lateness``
+    behind the newest event time are dropped by the watermark, and so are landed copies."""
+    timed = _timed_snapshots(messages).withWatermark("observed_at", lateness)
+    return _event_hours(timed.dropDuplicatesWithinWatermark(["partition", "offset"]))
+
+
+def open_event_windows(messages_batch: DataFrame, watermark_iso: str | None) -> DataFrame:
+    """At shutdown: the event-time hours that the watermark has not closed yet, from the same source."""
+    rows = _event_hours(_timed_snapshots(messages_batch.dropDuplicates(["partition", "offset"])))
+    return rows.where(F.col("window_end") > F.to_timestamp(F.lit(watermark_iso))) if watermark_iso else rows
+
+
 def start_event_time_windows(messages: DataFrame, out_path: str, checkpoint: str):
     return run_available(
         event_time_windows(messages).writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint

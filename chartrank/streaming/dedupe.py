@@ -1,9 +1,9 @@
 """Removal of repeated deliveries: the same key and body, byte for byte.
 
-Within a micro-batch the copies of a body are reduced to the lowest offset by
-an aggregation.  Across batches a body is dropped if it was already written
-within ``RETRY_HORIZON`` of broker time; only that recent slice of the output
-is consulted, so the work per batch does not grow with the stream's length.
+Each micro-batch writes the lowest offset of every body that was not written
+before with a lower one.  Earlier output is looked up by a stored hash of key and body,
+so only that column is read again.  A lower offset can arrive after a higher
+one; reading the result keeps the lowest of each body.
 """
 
 from __future__ import annotations
@@ -13,10 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartrank.session import path_status
 from chartrank.streaming.sources import run_available
 
-# Producer retries and landing replays of a body reach the topic within this much broker time.
-RETRY_HORIZON_SECONDS = 86_400
 OUTPUT_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
 
 
@@ -24,27 +23,23 @@ def start_dedupe(messages: DataFrame, out_path: str, checkpoint: str):
     spark = messages.sparkSession
     text = messages.select(
         "partition", "offset", "timestamp", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
-    )
+    ).withColumn("body", F.sha2(F.concat(F.coalesce(F.sha2("key", 256), F.lit("none")), "value"), 256))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        lowest = batch.groupBy("key", "value").agg(
-            F.min_by(F.struct("partition", "offset", "timestamp"), F.col("offset")).alias("__m")
-        ).select(F.col("__m.partition").alias("partition"), F.col("__m.offset").alias("offset"), F.col("__m.timestamp").alias("timestamp"), "key", "value")
-        cached = lowest.persist()
-        lowest = cached
-        start = lowest.agg(F.min("timestamp")).first()[0]
-        if start is not None and os.path.exists(out_path):
-            earlier = spark.read.parquet(out_path).where(
-                (F.col("batch_id") < batch_id)
-                & (F.col("timestamp") >= F.lit(start) - F.expr(f"INTERVAL {RETRY_HORIZON_SECONDS} SECONDS"))
-            )
-            cond = lowest["key"].eqNullSafe(earlier["key"]) & (lowest["value"] == earlier["value"])
-            lowest = lowest.join(earlier.select("key", "value"), cond, "left_anti")
+        lowest = _lowest(batch)
+        if path_status(spark, out_path):
+            earlier = spark.read.parquet(out_path).where(F.col("batch_id") < batch_id).select("body", F.col("offset").alias("known"))
+            lowest = lowest.join(earlier, (lowest["body"] == earlier["body"]) & (F.col("known") <= F.col("offset")), "left_anti")
         lowest.write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
-        cached.unpersist()
 
     return run_available(text.writeStream.foreachBatch(per_batch), checkpoint)
 
 
+def _lowest(rows: DataFrame) -> DataFrame:
+    """The row with the lowest offset of each body."""
+    best = F.min_by(F.struct(*OUTPUT_COLUMNS), F.struct("offset", "partition")).alias("row")
+    return rows.groupBy("body").agg(best).select("body", "row.*")
+
+
 def read_deduped(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(*OUTPUT_COLUMNS)
+    return _lowest(spark.read.parquet(out_path)).select(*OUTPUT_COLUMNS)

@@ -8,7 +8,9 @@ Per micro-batch (all outputs keyed by batch id, so a replay overwrites its own):
    the batch's rows, filtered by per-record eviction under the new owners.
 
 A row evicted once is never kept by a later owner state, so filtering the
-previous survivors is the same as evicting the whole history again.
+previous survivors is the same as evicting the whole history again.  Positions
+that get a row from before their last one are evicted again from the log of all
+accepted rows, so the order of arrival does not matter.
 """
 
 from __future__ import annotations
@@ -18,27 +20,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartrank.operators.decode import decode_messages, to_history
-from chartrank.operators.eviction import evict_per_record, position_owners
-from chartrank.operators.versioned import VersionedTable
+from chartrank.operators.decode import decode_messages
+from chartrank.operators.eviction import evict_per_record
+from chartrank.operators.versioned import VersionedTable, null_safe
 from chartrank.schemas import HISTORY_COLUMNS
 from chartrank.streaming.ingest import unseen
+from chartrank.streaming.owners import OWNER_KEYS, advance_owners, log_rows
 from chartrank.streaming.sources import run_available
 
-OWNER_KEYS = ["playlist_id", "position"]
-
 
 def start_dual_sink(messages: DataFrame, root: str, checkpoint: str):
     spark = messages.sparkSession
     decoded = decode_messages(messages).where(F.col("reason").isNull())
     owners = VersionedTable(spark, os.path.join(root, "owners"), OWNER_KEYS)
     history = VersionedTable(spark, os.path.join(root, "history"), ["playlist_id", "seq"])
-    index_path = os.path.join(root, "raw_event_index")
+    index_path, log_path = os.path.join(root, "raw_event_index"), os.path.join(root, "log")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = unseen(batch, index_path, batch_id).persist()
-        version = batch_id + 1
-        docs = batch.select(
+        batch = batch.persist()
+        docs = unseen(batch, index_path, batch_id).select(
             "partition",
             "offset",
             F.concat_ws("-", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("doc_id"),
@@ -47,13 +47,15 @@ def start_dual_sink(messages: DataFrame, root: str, checkpoint: str):
             F.col("value_text").alias("document"),
         )
         docs.write.mode("overwrite").parquet(os.path.join(index_path, f"batch_id={batch_id}"))
-        rows = to_history(batch)
-        prev_v = owners.latest(before=version)
-        prev_owners = owners.read(prev_v) if prev_v is not None else None
-        new_owners = position_owners(rows, OWNER_KEYS, time="observed_at", initial=prev_owners)
-        owners.write(new_owners, version)
-        hist_v = history.latest(before=version)
-        candidates = rows if hist_v is None else history.read(hist_v).select(*HISTORY_COLUMNS).unionByName(rows)
+        version = batch_id + 1
+        rows = log_rows(batch, log_path, batch_id)
+        late, earlier = advance_owners(rows, log_path, owners, batch_id)
+        candidates = rows.select(*HISTORY_COLUMNS)
+        previous = history.latest(before=version)
+        if previous is not None:
+            kept = history.read(previous).select(*HISTORY_COLUMNS)
+            kept = kept.join(late, null_safe(kept, late, OWNER_KEYS), "left_anti")
+            candidates = candidates.unionByName(kept).unionByName(earlier.select(*HISTORY_COLUMNS))
         history.write(evict_per_record(candidates, owners.read(version), OWNER_KEYS), version)
         batch.unpersist()
 

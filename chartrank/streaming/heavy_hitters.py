@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartrank.operators.decode import decode_messages
-from chartrank.streaming.ingest import distinct_stream
+from chartrank.session import path_status
+from chartrank.streaming.ingest import unseen, write_batch
 from chartrank.streaming.sources import run_available
 
 # Counters kept; the overestimate is at most N / (K + 1), below 0.0005 N.
@@ -53,9 +54,12 @@ def _meta(state_path: str) -> str:
 
 def start_heavy_hitters(messages: DataFrame, state_path: str, checkpoint: str, k: int = K):
     spark = messages.sparkSession
-    titles = decode_messages(distinct_stream(messages)).where(F.col("reason").isNull()).select("title")
+    titles = decode_messages(messages).where(F.col("reason").isNull()).select("partition", "offset", "title")
+    seen = os.path.join(state_path, "seen")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = unseen(batch, seen, batch_id).persist()
+        write_batch(batch.select("partition", "offset"), seen, batch_id)
         counts = batch.groupBy("title").agg(F.count(F.lit(1)).alias("cnt"))
         prev_rows, prev_n, prev_d = _previous(spark, state_path, batch_id)
         merged = prev_rows.unionByName(counts).groupBy("title").agg(F.sum("cnt").alias("cnt"))
@@ -66,12 +70,13 @@ def start_heavy_hitters(messages: DataFrame, state_path: str, checkpoint: str, k
             os.path.join(_meta(state_path), f"batch_id={batch_id}")
         )
         top.unpersist()
+        batch.unpersist()
 
     return run_available(titles.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def _last_batch(spark: SparkSession, state_path: str, before: int | None = None) -> int | None:
-    if not os.path.exists(_meta(state_path)):
+    if path_status(spark, _meta(state_path)) is None:
         return None
     meta = spark.read.parquet(_meta(state_path))
     if before is not None:

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartrank.operators.decode import is_one_object, parsed_body
 from chartrank.streaming.ingest import unseen
 from chartrank.streaming.sources import run_available
 
@@ -22,13 +23,11 @@ DROPPED_FIELDS = ["@version"]
 def forwarded(messages: DataFrame, dropped: list[str] = DROPPED_FIELDS) -> DataFrame:
     """(partition, offset, key, forwarded or NULL when the body is not a JSON object)."""
     text = F.col("value").cast("string")
-    parsed = F.try_parse_json(text)
-    is_object = parsed.isNotNull() & text.rlike(r"^\s*\{")
-    as_map = F.expr("try_variant_get(__p, '$', 'map<string,variant>')")
+    as_map = F.expr("try_variant_get(__p, '$[0]', 'map<string,variant>')")
     keep = F.map_filter(as_map, lambda k, v: ~k.isin(*dropped))
-    staged = messages.select("partition", "offset", "key", text.alias("__t"), parsed.alias("__p"), is_object.alias("__ok"))
+    staged = messages.select("partition", "offset", "key", text.alias("__t"), parsed_body(text).alias("__p"))
     return staged.select(
-        "partition", "offset", "key", F.when(F.col("__ok"), F.to_json(keep)).alias("forwarded")
+        "partition", "offset", "key", F.when(is_one_object("__p", F.col("__t")), F.to_json(keep)).alias("forwarded")
     )
 
 

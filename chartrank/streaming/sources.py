@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from chartrank.schemas import MESSAGE_DDL
+from chartrank.session import path_status
 from chartrank.sources.topic import TOPIC
 
 
@@ -27,7 +28,7 @@ def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(MESSAGE_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if "*" not in path and path_status(spark, path) == "file":
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 

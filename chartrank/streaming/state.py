@@ -2,65 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chartrank.operators.decode import decode_messages, to_history
-from chartrank.operators.eviction import fold_group_rows
 from chartrank.operators.versioned import VersionedTable
-from chartrank.session import ship_by_value
+from chartrank.streaming.owners import OWNER_KEYS, advance_owners, log_rows
 from chartrank.streaming.sources import run_available
 
-ship_by_value(__name__)
-
-OWNER_KEYS = ["playlist_id", "position"]
-OWNER_OUTPUT = "playlist_id STRING, position INT, title STRING, since_us BIGINT, since_seq BIGINT"
-OWNER_STATE = "owner STRING, since BIGINT, since_seq BIGINT, first_seq BIGINT"
-
-
-def _owner_update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold this batch's rows of one (playlist, position) into its saved owner."""
-    rows = pd.concat(list(chunks), ignore_index=True)
-    before = state.get if state.exists else None
-    after = fold_group_rows(before, rows)
-    if after is None:
-        return
-    state.update(after)
-    if before is None or tuple(before[:3]) != tuple(after[:3]):
-        owner, since, since_seq, _ = after
-        yield pd.DataFrame(
-            [{"playlist_id": key[0], "position": key[1], "title": owner, "since_us": since, "since_seq": since_seq}]
-        )
-
-
-def owner_updates(history: DataFrame) -> DataFrame:
-    """Streaming owner changes per (playlist_id, position) from history rows."""
-    rows = history.select(
-        *OWNER_KEYS, "seq", "title", F.unix_micros("observed_at").alias("t")
-    )
-    return rows.groupBy(*OWNER_KEYS).applyInPandasWithState(
-        _owner_update, OWNER_OUTPUT, OWNER_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def start_owner_stream(messages: DataFrame, table: VersionedTable, checkpoint: str):
-    """Keep the owner table current: each batch's owner changes are merged by key.
-
-    A copy of a message repeats a row's title, time and seq, which never changes
-    the fold, so copies need no removal here.
-    """
-    history = to_history(decode_messages(messages).where(F.col("reason").isNull()))
-    updates = owner_updates(history)
+def start_owner_stream(messages: DataFrame, table: VersionedTable, log_path: str, checkpoint: str):
+    """Keep the owner table current: every batch writes a new version of it."""
+    accepted = decode_messages(messages).where(F.col("reason").isNull())
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*OWNER_KEYS, "title", F.timestamp_micros("since_us").alias("since"), "since_seq")
-        table.upsert(rows, version=batch_id + 1)
+        advance_owners(log_rows(batch.persist(), log_path, batch_id), log_path, table, batch_id)
+        batch.unpersist()
 
-    return run_available(updates.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
+    return run_available(accepted.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 CHART_FIELDS = ["seq", "title", "artist", "streams", "likes", "comments", "observed_at"]
