@@ -76,14 +76,14 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     replies = votes.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "chars", "origin"))["origin"].alias("parent_id"))
     replies = store(replies, "replies")
 
-    # Follow the replies back, twice as far in each pass.
-    roots = replies.select("message_id", F.col("parent_id").alias("root"))
-    while True:
-        above = roots.select(F.col("message_id").alias("root"), F.col("root").alias("further"))
-        roots = store(roots.join(above, "root", "left").select("message_id", F.coalesce("further", "root").alias("root"), "further"), "roots")
-        if roots.where("further is not null").isEmpty():
-            break
-        roots = roots.drop("further")
+    # Follow the replies back, twice as far in each pass; those that have reached a first message rest.
+    replied = replies.select(F.col("message_id").alias("root"), F.lit(False).alias("first"))
+    roots = replies.select("message_id", F.col("parent_id").alias("root")).join(replied, "root", "left")
+    roots = store(roots.select("message_id", "root", F.coalesce("first", F.lit(True)).alias("first")), "roots")
+    while not roots.where("not first").isEmpty():
+        above = roots.select(F.col("message_id").alias("root"), F.col("root").alias("further"), F.col("first").alias("ends"))
+        moved = roots.where("not first").join(above, "root").select("message_id", F.col("further").alias("root"), F.col("ends").alias("first"))
+        roots = store(roots.where("first").unionByName(moved), "roots")
 
     linked = found.select("message_id", own_text(F.col("passages")).alias("text")).join(replies, "message_id", "left")
     linked = linked.join(roots.select("message_id", "root"), "message_id", "left")
