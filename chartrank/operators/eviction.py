@@ -270,22 +270,6 @@ def _stretch_order(exits: dict) -> dict:
     return order
 
 
-def fold_group_rows(state: tuple | None, rows: pd.DataFrame) -> tuple | None:
-    """Fold one group's rows (columns seq, title, t in microseconds) into its
-    state (owner, since, since_seq, first_seq); rows are taken in seq order."""
-    owner = since = since_seq = first_seq = None
-    if state is not None:
-        owner, since, since_seq, first_seq = state
-    valid = rows[rows["t"].notna()].sort_values("seq", kind="mergesort")
-    for seq, title, t in zip(valid["seq"].tolist(), valid["title"].tolist(), valid["t"].tolist()):
-        t = int(t)
-        if since_seq is None:
-            owner, since, since_seq, first_seq = title, t, int(seq), int(seq)
-        elif title != owner and t > since:
-            owner, since, since_seq = title, t, int(seq)
-    return None if since_seq is None else (owner, since, since_seq, first_seq)
-
-
 def _with_owner(rows: DataFrame, owners: DataFrame, keys: list[str]) -> DataFrame:
     o = owners.select(*[F.col(k).alias(f"__o_{k}") for k in keys], *[F.col(c).alias(f"__{c}") for c in OWNER_FIELDS])
     cond = [rows[k].eqNullSafe(o[f"__o_{k}"]) for k in keys]
