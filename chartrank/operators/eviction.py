@@ -22,17 +22,18 @@ sampled bounds split a heavy group over many tasks, and checkpointed so every
 pass sees the same partitions.  Each task folds its stretch of every group
 from an empty state, streaming Arrow batches with constant state per group.
 A group that spans several partitions (at most one per partition boundary)
-then needs the true state entering each later stretch: that stretch is folded
-again from the previous stretch's exit, and this repeats until no entry state
-changes.  A stretch usually reaches the same state from any entry after its
-first takeover, so one extra pass normally settles every group.  The table of
-split stretches is bounded by the partition count and is the only thing that
-goes to the driver or is broadcast.
+then needs the true state entering each later stretch.  A stretch that holds
+only the entering owner's title, or no time after its takeover, leaves the state
+as it is; its summary row tells.  Any other is folded again from the previous
+stretch's exit, until no entry state changes.  It usually reaches the same state
+from any entry after its first takeover, so one extra pass normally settles
+every group.  The table of split stretches is bounded by the partition count and
+is the only thing that goes to the driver or is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -57,7 +58,8 @@ def _step(state, seq, title, t, first):
 
 
 def _runs(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict, takeovers: list | None = None):
-    """Fold every group stretch of one partition; yields (key, pid, entry_used, exit).
+    """Fold every group stretch of one partition; yields (key, pid, entry_used, exit,
+    whether all its titles are equal, latest time).
 
     With ``takeovers`` every row that becomes owner is appended to it as
     (key, pid, title, time, seq).
@@ -67,6 +69,7 @@ def _runs(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict, takeovers
     state = None
     pid = None
     used = None
+    only, alone, latest = None, True, None
     for pdf in batches:
         keys = list(zip(*[pdf[c].where(pdf[c].notna(), None).tolist() for c in key_cols]))
         pids = pdf["__pid"].tolist()
@@ -77,16 +80,18 @@ def _runs(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict, takeovers
         for key, p, seq, title, t, first in zip(keys, pids, seqs, titles, times, firsts):
             if key != current:
                 if current is not None:
-                    yield current, pid, used, state
+                    yield current, pid, used, state, alone, latest
                 current, pid = key, p
+                only, alone, latest = title, True, t
                 used = entries.get((key, p))
                 state = used
+            alone, latest = alone and title == only, max(latest, t)
             before = state
             state = _step(state, seq, title, t, first)
             if takeovers is not None and state is not before and first is None:
                 takeovers.append((key, p, title, t, seq))
     if current is not None:
-        yield current, pid, used, state
+        yield current, pid, used, state, alone, latest
 
 
 def _fold_partition(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict, only_entries: bool) -> Iterator[pd.DataFrame]:
@@ -94,18 +99,19 @@ def _fold_partition(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict,
     partition's first stretch (the only one that can continue a group from the
     previous partition) is folded again, from its given entry state."""
     key_cols = [f"__k{i}" for i in range(n_keys)]
+    columns = [*key_cols, "__pid", "owner", "__since", "since_seq", "first_seq", "__alone", "__latest"]
     out: list[tuple] = []
-    for key, pid, used, state in _runs(batches, n_keys, entries):
+    for key, pid, used, state, alone, latest in _runs(batches, n_keys, entries):
         if only_entries:
             if used is not None:
-                out.append((*key, pid, *state))
+                out.append((*key, pid, *state, alone, latest))
             break
-        out.append((*key, pid, *state))
+        out.append((*key, pid, *state, alone, latest))
         if len(out) >= 10_000:
-            yield pd.DataFrame(out, columns=[*key_cols, "__pid", "owner", "__since", "since_seq", "first_seq"])
+            yield pd.DataFrame(out, columns=columns)
             out = []
     if out:
-        yield pd.DataFrame(out, columns=[*key_cols, "__pid", "owner", "__since", "since_seq", "first_seq"])
+        yield pd.DataFrame(out, columns=columns)
 
 
 def _takeover_partition(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict, only_entries: bool) -> Iterator[pd.DataFrame]:
@@ -113,7 +119,7 @@ def _takeover_partition(batches: Iterator[pd.DataFrame], n_keys: int, entries: d
     folded from its entry state, with ``only_entries``)."""
     key_cols = [f"__k{i}" for i in range(n_keys)]
     found: list = []
-    for key, pid, used, _ in _runs(batches, n_keys, entries, found):
+    for _ in _runs(batches, n_keys, entries, found):
         if only_entries:
             break
     if only_entries:
@@ -181,8 +187,17 @@ def position_owners(
         ]
     )
 
+    summary = [T.StructField("__alone", T.BooleanType()), T.StructField("__latest", T.LongType())]
+
     def run(entries: dict, only_entries: bool) -> DataFrame:
-        return ordered.mapInPandas(lambda it: _fold_partition(it, n, entries, only_entries), out_schema)
+        return ordered.mapInPandas(
+            lambda it: _fold_partition(it, n, entries, only_entries), T.StructType([*out_schema.fields, *summary]))
+
+    def states(rows: list) -> dict:
+        return {
+            (tuple(r[k] for k in key_names), r["__pid"]): (r["owner"], r["__since"], r["since_seq"], r["first_seq"])
+            for r in rows
+        }
 
     # Written once to the checkpoint folder: both uses below read it back, and
     # no executor memory stays pinned after the call (it runs per micro-batch).
@@ -190,22 +205,10 @@ def position_owners(
     split_keys = stretches.groupBy(*key_names).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").drop("__n")
     cond = [stretches[k].eqNullSafe(split_keys[k]) for k in key_names]
     split = stretches.join(split_keys, cond, "left_semi").collect()
-    exits = {(tuple(r[k] for k in key_names), r["__pid"]): (r["owner"], r["__since"], r["since_seq"], r["first_seq"]) for r in split}
+    exits = states(split)
     order_of = _stretch_order(exits)
-    # A group's first stretch folds from the true (empty) state; every later one
-    # is folded again from its predecessor's exit until no exit changes.
-    pending = {s for s, (prev, _) in order_of.items() if prev is not None}
-    while pending:
-        entries = {s: exits[order_of[s][0]] for s in pending}
-        redone = {
-            (tuple(r[k] for k in key_names), r["__pid"]): (r["owner"], r["__since"], r["since_seq"], r["first_seq"])
-            for r in run(entries, True).collect()
-        }
-        pending = set()
-        for s, state in redone.items():
-            if state[:3] != exits[s][:3] and order_of[s][1] is not None:
-                pending.add(order_of[s][1])
-            exits[s] = state
+    summaries = {(tuple(r[k] for k in key_names), r["__pid"]): (r["__alone"], r["__latest"]) for r in split}
+    settle_stretches(exits, order_of, summaries, lambda entries: states(run(entries, True).collect()))
     if takeovers:
         return _takeover_rows(spark, ordered, n, key_names, keys, key_types, exits, order_of, stretches, split_keys, cond)
     rows_out = []
@@ -217,7 +220,7 @@ def position_owners(
             owner, since, since_seq, _ = exits[s]
             rows_out.append((*s[0], s[1], owner, since, since_seq, exits[first][3]))
     final_split = spark.createDataFrame(rows_out, out_schema)
-    single = stretches.join(split_keys, cond, "left_anti")
+    single = stretches.join(split_keys, cond, "left_anti").select(*out_schema.names)
     folded = single.unionByName(final_split)
     return folded.select(
         *[F.col(f"__k{i}").cast(key_types[k]).alias(k) for i, k in enumerate(keys)],
@@ -255,6 +258,34 @@ def _takeover_rows(spark, ordered, n, key_names, keys, key_types, exits, order_o
     )
 
 
+def settle_stretches(exits: dict, order_of: dict, summaries: dict, fold_again: Callable[[dict], dict]) -> None:
+    """Bring ``exits`` from those of folds that began empty to the true ones.
+
+    ``summaries`` has, for each stretch, whether all its titles are equal and its
+    latest time.  ``fold_again`` takes the entry states of some stretches and
+    returns their exits; it is one Spark job, and is called only while a stretch
+    may change a state that it has not been folded from.
+    """
+    alone_title = {s: exits[s][0] for s, (alone, _) in summaries.items() if alone}
+    entered: dict = {}
+    while True:
+        entries = {}
+        for s, (prev, _) in order_of.items():  # in partition order within a group
+            if prev is None:
+                continue
+            entry = exits[prev]
+            if entered.get(s) == entry[:3]:
+                continue
+            if summaries[s][1] <= entry[1] or (s in alone_title and alone_title[s] == entry[0]):
+                exits[s], entered[s] = entry, entry[:3]
+            else:
+                entries[s] = entry
+        if not entries:
+            return
+        exits.update(fold_again(entries))
+        entered.update({s: entry[:3] for s, entry in entries.items()})
+
+
 def _stretch_order(exits: dict) -> dict:
     """(previous, next) stretch of every stretch of a split group, in partition order."""
     by_group: dict = {}

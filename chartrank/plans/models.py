@@ -38,27 +38,26 @@ def _fitted(history: DataFrame, *extra) -> DataFrame:
     return R.fit(labelled(history).groupBy(*MODEL_KEYS).agg(*aggs, *extra))
 
 
-def rank_prediction(history: DataFrame) -> DataFrame:
+def rank_prediction(history: DataFrame, pick: str = "first") -> DataFrame:
     """One prediction document per (playlist, title).
 
-    The document describes the title's first labelled row (lowest seq): its
-    position, artist, likes, view count and time, and the prediction of the
-    title's own model at that view count.  Fit and first row come out of the
-    same aggregation.
+    The document describes the title's first labelled row (lowest seq), or with
+    ``pick="latest"`` its last one: its position, artist, likes, view count and
+    time, and the prediction of the title's own model at that view count.  Fit
+    and row come out of the same aggregation.
     """
-    first = F.min_by(
-        F.struct("position", "artist", "likes", "streams", "observed_at"), F.col("seq")
-    ).alias("__first")
-    fitted = _fitted(history, first)
+    by_seq = {"first": F.min_by, "latest": F.max_by}[pick]
+    described = by_seq(F.struct("position", "artist", "likes", "streams", "observed_at"), F.col("seq"))
+    fitted = _fitted(history, described.alias("__row"))
     return fitted.select(
         "playlist_id",
         "title",
-        F.col("__first.position").alias("position"),
-        R.predict(F.col("__first.streams")).alias("prediction"),
-        F.col("__first.artist").alias("artist"),
-        F.col("__first.likes").alias("likes"),
-        F.col("__first.streams").alias("streams"),
-        time_text(F.col("__first.observed_at")).alias("datetime"),
+        F.col("__row.position").alias("position"),
+        R.predict(F.col("__row.streams")).alias("prediction"),
+        F.col("__row.artist").alias("artist"),
+        F.col("__row.likes").alias("likes"),
+        F.col("__row.streams").alias("streams"),
+        time_text(F.col("__row.observed_at")).alias("datetime"),
         F.col("m_n").alias("n"),
         "r2",
     )
@@ -78,7 +77,7 @@ def model_report(models: DataFrame) -> DataFrame:
 
 def score_history_rows(history: DataFrame) -> DataFrame:
     """Every labelled row scored by its own title's model; not rounded or clamped."""
-    fitted = _fitted(history).select(*MODEL_KEYS, "m_n", "m_sx", "d_sx", "m_sy", "d_sy", "slope")
+    fitted = _fitted(history).select(*MODEL_KEYS, *R.PREDICT_COLUMNS)
     rows = labelled(history).select(*MODEL_KEYS, "seq", "streams", "position")
     scored = rows.join(fitted, MODEL_KEYS)
     return scored.select(
@@ -176,21 +175,23 @@ def preview(history: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 def rank_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, store the predictions, hand one document per title to the index
     export, and return the stored predictions."""
-    from chartrank.plans.exports import PREDICTION_INDEX, prediction_documents
+    from chartrank.plans.exports import prediction_documents
     from chartrank.sources import search_index
 
     out = new_run_dir(spark, "rank_prediction")
     rank_prediction(common.history(spark, tables_dir)).write.mode("overwrite").parquet(os.path.join(out, "predictions"))
     stored = spark.read.parquet(os.path.join(out, "predictions"))
-    search_index.export(prediction_documents(stored), os.path.join(out, "index"), PREDICTION_INDEX)
+    search_index.export(prediction_documents(stored), os.path.join(out, "index"), search_index.PREDICTION_INDEX)
     return stored
 
 
 def model_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, write the model table, write the same models again (a retrain that
     replaces rows by key) and return the table as read back."""
-    models = model_table(common.history(spark, tables_dir))
-    store = VersionedTable(spark, os.path.join(new_run_dir(spark, "model_table"), "models"), MODEL_KEYS)
+    run = new_run_dir(spark, "model_table")
+    model_table(common.history(spark, tables_dir)).write.parquet(os.path.join(run, "fitted"))
+    models = spark.read.parquet(os.path.join(run, "fitted"))
+    store = VersionedTable(spark, os.path.join(run, "models"), MODEL_KEYS)
     store.upsert(models, version=1)
     store.upsert(models, version=2)
     return store.read()

@@ -17,7 +17,7 @@ from chartrank.functions.columns import utc_day
 from chartrank.operators.decode import accepted_messages, to_history
 from chartrank.operators.eviction import evict_per_record, position_owners
 from chartrank.operators.versioned import VersionedTable, null_safe
-from chartrank.plans.exports import PREDICTION_INDEX, prediction_documents
+from chartrank.plans.exports import prediction_documents
 from chartrank.plans.models import rank_prediction
 from chartrank.schemas import HISTORY_COLUMNS
 from chartrank.session import ensure_utc, new_run_dir, path_status
@@ -151,7 +151,7 @@ def retrain_from_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions.write(evict_per_record(history, owners, OWNER_KEYS), version=1)
     predictions = rank_prediction(versions.read(1))
     docs = prediction_documents(predictions)
-    search_index.export(docs, os.path.join(run, "index"), PREDICTION_INDEX)
+    search_index.export(docs, os.path.join(run, "index"), search_index.PREDICTION_INDEX)
     return predictions
 
 

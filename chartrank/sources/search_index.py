@@ -20,14 +20,22 @@ from chartrank.session import ship_by_value
 
 ship_by_value(__name__)
 
+# Names of the search indexes that documents go to, unless a caller gives others.
+PREDICTION_INDEX = "chart-predictions"
+RAW_EVENT_INDEX = "chart-events"
+
 # Sender: receives (doc_id, bulk_lines) pairs and returns (doc_id, error) for failures.
 Sender = Callable[[list[tuple[str, str]]], Iterable[tuple[str, str]]]
 
 
 def bulk_lines(docs: DataFrame, index: str) -> DataFrame:
-    """One text value per document: the action line and the document line."""
+    """One text value per document: the action line and the document line.
+
+    Line breaks in a JSON document can only stand between its tokens, so they
+    become spaces to keep the document on its line.
+    """
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
-    return docs.select("doc_id", F.concat(action, F.lit("\n"), F.col("document")).alias("value"))
+    return docs.select("doc_id", F.concat(action, F.lit("\n"), F.translate("document", "\r\n", "  ")).alias("value"))
 
 
 def _deliver(batches: Iterator[pd.DataFrame], sender: Sender) -> Iterator[pd.DataFrame]:

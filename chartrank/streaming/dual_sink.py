@@ -2,7 +2,8 @@
 
 Per micro-batch (all outputs keyed by batch id, so a replay overwrites its own):
 
-1. the batch's accepted messages are written as raw-event index documents;
+1. the batch's accepted messages are written as raw-event index documents, in
+   bulk format too, and delivered by the caller's sender if there is one;
 2. the owner table is advanced from its previous version with the batch's rows;
 3. a new version of the evicted history is written: the previous survivors plus
    the batch's rows, filtered by per-record eviction under the new owners.
@@ -24,12 +25,17 @@ from chartrank.operators.decode import decode_messages
 from chartrank.operators.eviction import evict_per_record
 from chartrank.operators.versioned import VersionedTable, null_safe
 from chartrank.schemas import HISTORY_COLUMNS
+from chartrank.sources import search_index
 from chartrank.streaming.ingest import unseen
 from chartrank.streaming.owners import OWNER_KEYS, advance_owners, log_rows
 from chartrank.streaming.sources import run_available
 
 
-def start_dual_sink(messages: DataFrame, root: str, checkpoint: str):
+def start_dual_sink(
+    messages: DataFrame, root: str, checkpoint: str,
+    index: str = search_index.RAW_EVENT_INDEX, sender: search_index.Sender | None = None,
+):
+    """Start the stream; documents that ``sender`` fails to index are listed under ``root/delivery``."""
     spark = messages.sparkSession
     decoded = decode_messages(messages).where(F.col("reason").isNull())
     owners = VersionedTable(spark, os.path.join(root, "owners"), OWNER_KEYS)
@@ -47,6 +53,8 @@ def start_dual_sink(messages: DataFrame, root: str, checkpoint: str):
             F.col("value_text").alias("document"),
         )
         docs.write.mode("overwrite").parquet(os.path.join(index_path, f"batch_id={batch_id}"))
+        stored = spark.read.schema(docs.schema).parquet(os.path.join(index_path, f"batch_id={batch_id}"))
+        search_index.export(stored, os.path.join(root, "delivery", f"batch_id={batch_id}"), index, sender)
         version = batch_id + 1
         rows = log_rows(batch, log_path, batch_id)
         late, earlier = advance_owners(rows, log_path, owners, batch_id)

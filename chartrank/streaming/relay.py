@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrank.operators.decode import is_one_object, parsed_body
+from chartrank.sources.topic import TOPIC, publish
 from chartrank.streaming.ingest import unseen
 from chartrank.streaming.sources import run_available
 
@@ -31,7 +32,14 @@ def forwarded(messages: DataFrame, dropped: list[str] = DROPPED_FIELDS) -> DataF
     )
 
 
-def start_relay(messages: DataFrame, topic_path: str, metrics_path: str, checkpoint: str):
+def start_relay(
+    messages: DataFrame, topic_path: str, metrics_path: str, checkpoint: str, servers: str | None = None, topic: str = TOPIC
+):
+    """Forward to ``topic`` on the Kafka ``servers``, or to files under ``topic_path`` if none are given.
+
+    Files hold every record once.  Kafka may get a batch again when the stream
+    stops before the batch was committed.
+    """
     out = forwarded(messages)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +50,10 @@ def start_relay(messages: DataFrame, topic_path: str, metrics_path: str, checkpo
         good = batch.where(F.col("forwarded").isNotNull()).select(
             "partition", "offset", F.col("key").cast("string").alias("key"), F.col("forwarded").alias("value")
         )
-        good.write.mode("overwrite").json(os.path.join(topic_path, f"batch_id={batch_id}"))
+        if servers:
+            publish(good, servers=servers, topic=topic)
+        else:
+            good.write.mode("overwrite").json(os.path.join(topic_path, f"batch_id={batch_id}"))
         rejected = batch.where(F.col("forwarded").isNull()).count()
         batch.sparkSession.createDataFrame([(batch_id, rejected)], "batch_id BIGINT, rejected BIGINT").write.mode(
             "overwrite"

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chartrank.operators import eviction
 from chartrank.operators.eviction import evict_one_pass, evict_per_record, position_owners
 from tests.sequential import fold_owner, one_pass_kept, per_record_kept
 
@@ -133,6 +134,20 @@ def test_one_large_group_over_many_partitions(spark):
     assert [(r["owner"], r["since_seq"]) for r in got] == [(state[0], state[2])]
 
 
+def test_long_tenure_needs_no_further_pass(spark, monkeypatch):
+    """One title that holds a position over 40 partitions is settled from their summaries."""
+    passes, settle = [], eviction.settle_stretches
+
+    def counted(exits, order_of, summaries, fold_again):
+        settle(exits, order_of, summaries, lambda entries: passes.append(len(entries)) or fold_again(entries))
+        assert len(order_of) > 20
+
+    monkeypatch.setattr(eviction, "settle_stretches", counted)
+    df = _frame(spark, [("B", 1), *(("A", second) for second in range(2, 2002))])
+    owner = position_owners(df, ["playlist_id", "position"], time="observed_at", partitions=40).first()
+    assert (owner["owner"], owner["since_seq"], owner["first_seq"], passes) == ("A", 2, 1, [])
+
+
 def _takeovers(rows):
     out, state = [], None
     for seq, title, t in rows:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chartrank.operators.decode import decode_messages, topic_history
 from chartrank.plans import common, exports, models, responses
 from chartrank.schemas import HISTORY_COLUMNS
+from chartrank.sources import search_index
 
 
 def _rows(df, cols):
@@ -77,6 +78,14 @@ def test_raw_event_documents_are_bodies(spark, sf001):
     assert {d["doc_id"]: d["document"] for d in docs} == {f"{r[0]}-{r[1]}": r[2] for r in acc}
 
 
+def test_bulk_lines_keep_a_document_on_one_line(spark):
+    # Made-up document with line breaks between its tokens.
+    docs = spark.createDataFrame([("0-1", '{"a":\r\n "x\\ny"\n}')], "doc_id string, document string")
+    action, document = search_index.bulk_lines(docs, "events").first()["value"].split("\n")
+    assert json.loads(action) == {"index": {"_index": "events", "_id": "0-1"}}
+    assert json.loads(document) == {"a": "x\ny"}
+
+
 def test_published_messages_decode_back(spark, sf001):
     """Decoding a published message gives the event back, commas turned to dashes."""
     p, v = common.table(spark, sf001, "playlist_responses"), common.table(spark, sf001, "video_responses")

@@ -16,6 +16,8 @@ CASES = [
     ("one row", [(100, 7)], 0.0, 7.0, None),
     ("constant streams", [(100, 1), (100, 3)], 0.0, 2.0, 0.0),
     ("large counts", [(3_000_000_000, 3), (3_000_001_000, 2), (3_000_003_000, 1)], -9 / 14000, 2.857142857, 0.964285714),
+    ("counts near the largest integer", [(9 * 10**18, 3), (9 * 10**18 + 1000, 2), (9 * 10**18 + 3000, 1)], -9 / 14000, 2.857142857, 0.964285714),
+    ("close counts around a power of two", [(2**62 - 1, 3), (2**62, 2), (2**62 + 2, 1)], -9 / 14, 2.857142857, 0.964285714),
     ("large close counts", [(3_000_000_000, 3), (3_000_000_010, 2), (3_000_000_030, 1)], -9 / 140, 2.857142857, 0.964285714),
 ]
 
@@ -42,6 +44,12 @@ def test_fit_cases(spark, name, pairs, slope, prediction, r2):
         assert math.isclose(p["r2"], r2, rel_tol=1e-6)
 
 
+def test_document_of_the_latest_row(spark):
+    p = rank_prediction(_history(spark, [(100, 5), (200, 4), (300, 3)]), pick="latest").first()
+    assert (p["streams"], p["position"], p["n"]) == (300, 3, 3)
+    assert math.isclose(p["prediction"], 3.0, rel_tol=1e-9)
+
+
 def test_unlabelled_title_has_no_model(spark):
     h = _history(spark, [(100, 1)]).selectExpr("* EXCEPT (position)", "CAST(NULL AS INT) AS position")
     assert model_table(h).count() == 0
