@@ -231,8 +231,10 @@ def counter_regressions(history: DataFrame) -> DataFrame:
 def artist_leaderboard(history: DataFrame) -> DataFrame:
     """Artists by chart presence; rank = 1 + number of artists with more snapshots.
 
-    Ranks come from a histogram of snapshot counts (one row per distinct count,
-    a few thousand at most) instead of a window over every artist.
+    Ranks come from a histogram of snapshot counts instead of a window over
+    every artist.  Different counts of n rows in all number at most sqrt(2n), a
+    few megabytes for a trillion rows, so the histogram is broadcast: many
+    artists share a small count and would meet in one task otherwise.
     """
     artists = history.where(F.col("artist").isNotNull()).groupBy("artist").agg(
         F.count("position").alias("snapshots"),
@@ -245,7 +247,7 @@ def artist_leaderboard(history: DataFrame) -> DataFrame:
         "snapshots",
         (F.coalesce(F.sum("__k").over(Window.orderBy(F.desc("snapshots")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1).alias("rank"),
     )
-    return artists.join(above, "snapshots").select("artist", "snapshots", "playlists", "titles", "best_position", "rank")
+    return artists.join(F.broadcast(above), "snapshots").select("artist", "snapshots", "playlists", "titles", "best_position", "rank")
 
 
 def cross_playlist_presence(history: DataFrame) -> DataFrame:

@@ -271,8 +271,10 @@ def video_dimension_upsert_job(spark: SparkSession, tables_dir: str) -> DataFram
     the second merge of the same responses changes nothing."""
     from chartrank.operators.versioned import VersionedTable
 
-    dim = video_dimension(common.table(spark, tables_dir, "video_responses"))
-    store = VersionedTable(spark, os.path.join(new_run_dir(spark, "video_dimension"), "videos"), ["video_id"])
+    run = new_run_dir(spark, "video_dimension")
+    video_dimension(common.table(spark, tables_dir, "video_responses")).write.parquet(os.path.join(run, "fetched"))
+    dim = spark.read.parquet(os.path.join(run, "fetched"))
+    store = VersionedTable(spark, os.path.join(run, "videos"), ["video_id"])
     store.upsert(dim, version=1, prefer="fetched_at")
     store.upsert(dim, version=2, prefer="fetched_at")
     return store.read()
