@@ -114,3 +114,15 @@ def test_feature_vectors_hold_both_features(spark):
         rows, "playlist_id string, seq long, observed_at timestamp, title string, artist string, likes long, comments long, streams long, position int")
     got = {r["seq"]: r["features"].toArray().tolist() for r in feature_vectors(history).collect()}
     assert got == {0: [0.0, 0.0], 2: [1.0, 9.0]}
+
+
+def test_dual_sink_lists_documents_that_were_not_indexed(spark):
+    folder, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    spark.createDataFrame([message(i, "A", i) for i in range(4)], MESSAGE_DDL).write.parquet(os.path.join(folder, "0"))
+
+    def sender(documents):
+        return [(doc_id, "refused") for doc_id, lines in documents if '"0-2"' in lines]
+
+    dual_sink.start_dual_sink(landed_stream(spark, os.path.join(folder, "*"), 10), out, os.path.join(out, "checkpoint"), sender=sender)
+    failures = spark.read.parquet(os.path.join(out, "delivery", "batch_id=0", "failures"))
+    assert [tuple(r) for r in failures.collect()] == [("0-2", "refused")]
