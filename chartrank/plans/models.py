@@ -227,7 +227,7 @@ def preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results (independent checks) -------------
 
-_FIT_SQL = common.TOPIC_HISTORY_SQL + """
+FIT_SQL = common.TOPIC_HISTORY_SQL + """
 , __g AS (
   SELECT playlist_id, title, count(*) AS n,
          sum(streams::HUGEINT) AS sx, sum(position::HUGEINT) AS sy,
@@ -247,7 +247,7 @@ _FIT_SQL = common.TOPIC_HISTORY_SQL + """
 )
 """
 
-RANK_PREDICTION_SQL = _FIT_SQL + """
+RANK_PREDICTION_SQL = FIT_SQL + """
 SELECT playlist_id, title, f.position AS position,
        (sy::DOUBLE + slope * (n * f.streams::HUGEINT - sx)::DOUBLE) / n AS prediction,
        f.artist AS artist, f.likes AS likes, f.streams AS streams,
@@ -255,19 +255,19 @@ SELECT playlist_id, title, f.position AS position,
 FROM fit
 """
 
-MODEL_TABLE_SQL = _FIT_SQL + """
+MODEL_TABLE_SQL = FIT_SQL + """
 SELECT playlist_id, title, n, sx::DECIMAL(38,0) AS sum_x, sy::DECIMAL(38,0) AS sum_y, slope,
        (sy::DOUBLE - slope * sx::DOUBLE) / n AS intercept, r2
 FROM fit
 """
 
-MODEL_REPORT_SQL = _FIT_SQL + """
+MODEL_REPORT_SQL = FIT_SQL + """
 SELECT playlist_id, title,
        'R-Squared error: ' || CASE WHEN r2 IS NULL OR isnan(r2) THEN 'NaN' ELSE printf('%.6f', round(r2, 6)) END AS line
 FROM fit
 """
 
-SCORE_HISTORY_ROWS_SQL = _FIT_SQL + """
+SCORE_HISTORY_ROWS_SQL = FIT_SQL + """
 SELECT h.playlist_id, h.seq, h.title, h.streams, h.position,
        (fit.sy::DOUBLE + fit.slope * (fit.n * h.streams::HUGEINT - fit.sx)::DOUBLE) / fit.n AS prediction,
        h.position - (fit.sy::DOUBLE + fit.slope * (fit.n * h.streams::HUGEINT - fit.sx)::DOUBLE) / fit.n AS residual

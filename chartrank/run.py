@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from chartrank.session import ensure_utc
 
-PLAN_MODULES = ["models", "charts", "topic", "legacy", "responses", "exports", "streams"]
+PLAN_MODULES = ["models", "charts", "topic", "legacy", "responses", "exports", "published", "streams"]
 
 
 def jobs() -> dict:
