@@ -68,6 +68,11 @@ def model_table(history: DataFrame) -> DataFrame:
     return _fitted(history).select(*MODEL_KEYS, *R.model_columns())
 
 
+def scoring_models(history: DataFrame) -> DataFrame:
+    """What a prediction needs of every title's model."""
+    return _fitted(history.where(F.col("title").isNotNull())).select(*MODEL_KEYS, *R.PREDICT_COLUMNS)
+
+
 def model_report(models: DataFrame) -> DataFrame:
     """One evaluation line per model; an undefined R-squared reads NaN."""
     return models.select(
@@ -77,7 +82,7 @@ def model_report(models: DataFrame) -> DataFrame:
 
 def score_history_rows(history: DataFrame) -> DataFrame:
     """Every labelled row scored by its own title's model; not rounded or clamped."""
-    fitted = _fitted(history).select(*MODEL_KEYS, *R.PREDICT_COLUMNS)
+    fitted = scoring_models(history)
     rows = labelled(history).select(*MODEL_KEYS, "seq", "streams", "position")
     scored = rows.join(fitted, MODEL_KEYS)
     return scored.select(

@@ -18,16 +18,18 @@ from chartrank.operators.decode import accepted_messages, to_history
 from chartrank.operators.eviction import evict_per_record, position_owners
 from chartrank.operators.versioned import VersionedTable, null_safe
 from chartrank.plans.exports import prediction_documents
-from chartrank.plans.models import rank_prediction
+from chartrank.plans.legacy import legacy_history_import
+from chartrank.plans.models import rank_prediction, scoring_models
 from chartrank.schemas import HISTORY_COLUMNS
 from chartrank.session import ensure_utc, new_run_dir, path_status
 from chartrank.sources import search_index
-from chartrank.sources.tables import table_path
-from chartrank.streaming import activity, dedupe, dual_sink, heavy_hitters, ingest, relay, state
+from chartrank.sources.tables import read_table, table_path
+from chartrank.streaming import activity, archive, dedupe, dual_sink, heavy_hitters, ingest, live_scoring, relay, state
 from chartrank.streaming.sources import landed_stream
 
 OWNER_KEYS = ["playlist_id", "position"]
 FILES_PER_BATCH = 64  # bounds what one micro-batch holds, also in the first run over a large table
+REPLAY_FILES_PER_BATCH = 8
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,6 +142,35 @@ def stream_dual_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dual_sink.dual_sink_result(spark, run)
 
 
+def stream_live_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the models on the legacy history, store them, then score the topic as it streams in."""
+    run = new_run_dir(spark, "stream_live_scoring")
+    fitted = os.path.join(run, "models")
+    scoring_models(legacy_history_import(read_table(spark, tables_dir, "history_lines"))).write.parquet(fitted)
+    for _ in range(2):
+        live_scoring.start_live_scoring(_source(spark, tables_dir), fitted, run, os.path.join(run, "checkpoint"))
+    return live_scoring.read_scores(spark, run)
+
+
+def topic_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the topic, rebuild the history from the archive, and list what the archive holds."""
+    run = new_run_dir(spark, "topic_archive")
+    for _ in range(2):
+        archive.start_archive(_source(spark, tables_dir), os.path.join(run, "archive"), os.path.join(run, "checkpoint"))
+    archived = archive.read_archive(spark, os.path.join(run, "archive"))
+    replay_archive(archived, run)
+    return archive.contents(archived)
+
+
+def replay_archive(archived: DataFrame, root: str) -> DataFrame:
+    """The history ingested anew from archived messages, in many micro-batches by arrival day."""
+    spark = archived.sparkSession
+    landing, history, rejects, checkpoint = (os.path.join(root, f"replay_{p}") for p in ("landing", "history", "rejects", "checkpoint"))
+    archive.land_again(archived, landing)
+    ingest.start_ingest(landed_stream(spark, landing, max_files_per_trigger=REPLAY_FILES_PER_BATCH), history, rejects, checkpoint)
+    return ingest.read_history(spark, history)
+
+
 def retrain_from_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the topic into the history, evict per record as the live consumer
     would, store that as a new history version, and refit the predictions."""
