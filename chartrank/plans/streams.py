@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from chartrank.functions.columns import utc_day
 from chartrank.operators.decode import accepted_messages, to_history
 from chartrank.operators.eviction import evict_per_record, position_owners
-from chartrank.operators.versioned import VersionedTable, null_safe
+from chartrank.operators.versioned import VersionedTable
 from chartrank.plans.exports import prediction_documents
 from chartrank.plans.legacy import legacy_history_import
 from chartrank.plans.models import rank_prediction, scoring_models
 from chartrank.schemas import HISTORY_COLUMNS
-from chartrank.session import ensure_utc, new_run_dir, path_status
+from chartrank.session import ensure_utc, new_run_dir
 from chartrank.sources import search_index
 from chartrank.sources.tables import read_table, table_path
 from chartrank.streaming import activity, archive, dedupe, dual_sink, heavy_hitters, ingest, live_scoring, relay, state
@@ -89,35 +89,18 @@ def stream_dedupe_messages_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_hourly_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closed hours come from the stream's append output; hours still open when
-    the stream stops are flushed from the same source."""
     run = new_run_dir(spark, "stream_hourly_activity")
-    out = os.path.join(run, "windows")
-    query = None
+    log, out, ckpt = (os.path.join(run, p) for p in ("log", "windows", "checkpoint"))
     for _ in range(2):
-        query = activity.start_hourly_activity(_source(spark, tables_dir), out, os.path.join(run, "checkpoint"))
-    tail = activity.open_windows(spark, _messages(spark, tables_dir), _watermark(query))
-    if path_status(spark, out) is None:
-        return tail
-    closed = spark.read.parquet(out)
-    return closed.unionByName(tail.join(closed, null_safe(tail, closed, ["playlist_id", "hour"]), "left_anti"))
-
-
-def _watermark(query) -> str | None:
-    """Where the event-time watermark of a stopped stream stood."""
-    return ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
+        activity.start_hourly_activity(_source(spark, tables_dir), log, out, ckpt)
+    return activity.read_hours(spark, out, activity.HOURLY_DDL)
 
 
 def stream_event_time_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closed hours come from the stream; those still open when it stops are flushed from the same source."""
     run = new_run_dir(spark, "stream_event_time_windows")
-    out = os.path.join(run, "windows")
-    query = activity.start_event_time_windows(_source(spark, tables_dir), out, os.path.join(run, "checkpoint"))
-    tail = activity.open_event_windows(_messages(spark, tables_dir), _watermark(query))
-    if path_status(spark, out) is None:
-        return tail
-    closed = spark.read.parquet(out)
-    return closed.unionByName(tail.join(closed, null_safe(tail, closed, ["playlist_id", "window_start"]), "left_anti"))
+    log, out, ckpt = (os.path.join(run, p) for p in ("log", "windows", "checkpoint"))
+    activity.start_event_time_windows(_source(spark, tables_dir), log, out, ckpt)
+    return activity.read_hours(spark, out, activity.EVENT_DDL)
 
 
 def approx_top_titles_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,84 +1,92 @@
-"""Windowed streaming aggregates: arrival-hour activity and event-time windows."""
+"""Hourly aggregates of a stream: activity by arrival hour and snapshots by event hour.
+
+Each micro-batch logs the messages that were not logged before and counts the
+hours they belong to again from the whole log.  An hour is therefore complete
+once its last message has been read, in whatever order and batches the
+messages come.
+"""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrank.operators.decode import decode_messages
+from chartrank.operators.versioned import null_safe
+from chartrank.session import path_status
+from chartrank.streaming.ingest import unseen, write_batch
 from chartrank.streaming.sources import run_available
 
-# Landed copies of a message reach the stream within this much broker time of each other.
-DEDUPE_DELAY = "1 day"
-# Event-time windows accept messages up to this much later than the newest event seen.
+# Event hours take messages that arrive up to this long after the hour's end.
 EVENT_LATENESS = "2 hours"
+HOURLY_DDL = "playlist_id STRING, hour TIMESTAMP, messages BIGINT, accepted BIGINT, titles BIGINT"
+EVENT_DDL = ("playlist_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, snapshots BIGINT, approx_titles BIGINT, "
+             "best_position INT, max_streams BIGINT")
 
 
-def _hourly(decoded: DataFrame) -> DataFrame:
-    accepted = F.col("reason").isNull()
-    return decoded.groupBy("playlist_id", F.window("timestamp", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(accepted).alias("accepted"),
-        F.size(F.collect_set(F.when(accepted, F.col("title")))).cast("long").alias("titles"),
-    ).select("playlist_id", F.col("w.start").alias("hour"), "messages", "accepted", "titles")
-
-
-def hourly_activity(messages: DataFrame) -> DataFrame:
+def start_hourly_activity(messages: DataFrame, log_path: str, out_path: str, checkpoint: str):
     """Messages, accepted snapshots and distinct titles per playlist and arrival hour."""
-    distinct = messages.withWatermark("timestamp", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["partition", "offset"])
-    return _hourly(decode_messages(distinct))
+    rows = decode_messages(messages).select(
+        "partition", "offset", "playlist_id", F.date_trunc("hour", "timestamp").alias("hour"),
+        F.col("reason").isNull().alias("ok"), "title")
 
+    def count(log: DataFrame) -> DataFrame:
+        return log.groupBy("playlist_id", "hour").agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if("ok").alias("accepted"),
+            F.count_distinct(F.when(F.col("ok"), F.col("title"))).alias("titles"))
 
-def start_hourly_activity(messages: DataFrame, out_path: str, checkpoint: str):
-    """Windows are appended to ``out_path`` as the arrival-time watermark closes them."""
-    return run_available(
-        hourly_activity(messages).writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint
-    )
+    return _start(rows, count, "hour", log_path, out_path, checkpoint)
 
 
-def open_windows(spark: SparkSession, messages_batch: DataFrame, watermark_iso: str | None) -> DataFrame:
-    """At shutdown: the hours the watermark has not closed yet, from the same source."""
-    batch = messages_batch.dropDuplicates(["partition", "offset"])
-    rows = _hourly(decode_messages(batch))
-    if watermark_iso:
-        rows = rows.where(F.col("hour") + F.expr("INTERVAL 1 HOUR") > F.to_timestamp(F.lit(watermark_iso)))
-    return rows
+def start_event_time_windows(messages: DataFrame, log_path: str, out_path: str, checkpoint: str, lateness: str = EVENT_LATENESS):
+    """Snapshots per playlist and event-time hour, without messages that arrived
+    more than ``lateness`` after the end of their hour.
 
+    A message's own arrival time decides, not when the stream reads it.
+    """
+    start = F.date_trunc("hour", "observed_at")
+    timed = decode_messages(messages).where(F.col("reason").isNull() & F.col("observed_at").isNotNull())
+    rows = timed.withColumns({"window_start": start, "window_end": start + F.expr("INTERVAL 1 HOUR")}).where(
+        F.col("timestamp") <= F.col("window_end") + F.expr(f"INTERVAL {lateness}"))
+    rows = rows.select("partition", "offset", "playlist_id", "window_start", "window_end", "title", "position", "streams")
 
-def _event_hours(decoded: DataFrame) -> DataFrame:
-    return (
-        decoded.groupBy("playlist_id", F.window("observed_at", "1 hour").alias("w"))
-        .agg(
+    def count(log: DataFrame) -> DataFrame:
+        return log.groupBy("playlist_id", "window_start", "window_end").agg(
             F.count(F.lit(1)).alias("snapshots"),
             F.approx_count_distinct("title").alias("approx_titles"),
             F.min("position").alias("best_position"),
-            F.max("streams").alias("max_streams"),
-        )
-        .select("playlist_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "snapshots", "approx_titles", "best_position", "max_streams")
-    )
-
+            F.max("streams").alias("max_streams"))
 
-def _timed_snapshots(messages: DataFrame) -> DataFrame:
-    return decode_messages(messages).where(F.col("reason").isNull() & F.col("observed_at").isNotNull())
+    return _start(rows, count, "window_start", log_path, out_path, checkpoint)
 
 
-def event_time_windows(messages: DataFrame, lateness: str = EVENT_LATENESS) -> DataFrame:
-    """Snapshots per playlist and event-time hour; messages later than ``lateness``
-    behind the newest event time are dropped by the watermark, and so are landed copies."""
-    timed = _timed_snapshots(messages).withWatermark("observed_at", lateness)
-    return _event_hours(timed.dropDuplicatesWithinWatermark(["partition", "offset"]))
+def _start(rows: DataFrame, count: Callable[[DataFrame], DataFrame], hour: str, log_path: str, out_path: str, checkpoint: str):
+    spark = rows.sparkSession
 
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_batch(unseen(batch, log_path, batch_id), log_path, batch_id)
+        batch.unpersist()
+        log = spark.read.schema(f"{rows.schema.toDDL()}, batch_id BIGINT").parquet(log_path).where(F.col("batch_id") <= batch_id)
+        touched = log.where(F.col("batch_id") == batch_id).select("playlist_id", hour).distinct()
+        # The range of hours lets Parquet statistics skip most of an orderly log.
+        low, high = touched.agg(F.min(hour), F.max(hour)).first()
+        near = log.where(F.col(hour).between(low, high) | F.col(hour).isNull())
+        counted = count(near.join(touched, null_safe(near, touched, ["playlist_id", hour]), "left_semi"))
+        counted.write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
 
-def open_event_windows(messages_batch: DataFrame, watermark_iso: str | None) -> DataFrame:
-    """At shutdown: the event-time hours that the watermark has not closed yet, from the same source."""
-    rows = _event_hours(_timed_snapshots(messages_batch.dropDuplicates(["partition", "offset"])))
-    return rows.where(F.col("window_end") > F.to_timestamp(F.lit(watermark_iso))) if watermark_iso else rows
+    return run_available(rows.writeStream.foreachBatch(per_batch), checkpoint)
 
 
-def start_event_time_windows(messages: DataFrame, out_path: str, checkpoint: str):
-    return run_available(
-        event_time_windows(messages).writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint
-    )
+def read_hours(spark: SparkSession, out_path: str, ddl: str) -> DataFrame:
+    """The latest count of every hour; ``ddl`` has the playlist and the hour as its first two columns."""
+    if path_status(spark, out_path) is None:
+        return spark.createDataFrame([], ddl)
+    counts = spark.read.schema(f"{ddl}, batch_id BIGINT").parquet(out_path)
+    keys, columns = counts.columns[:2], counts.columns[2:-1]
+    latest = counts.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
+    return latest.select(*keys, "row.*")

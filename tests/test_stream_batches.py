@@ -10,7 +10,7 @@ import json
 import os
 import random
 import tempfile
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from chartrank.operators.versioned import VersionedTable
 from chartrank.plans.charts import number_one_runs
 from chartrank.plans.models import feature_vectors
 from chartrank.schemas import MESSAGE_DDL
-from chartrank.streaming import dedupe, dual_sink, heavy_hitters, ingest, state
+from chartrank.streaming import activity, dedupe, dual_sink, heavy_hitters, ingest, state
 from chartrank.streaming.sources import landed_stream
 
 KEYS = ["playlist_id", "position"]
@@ -126,3 +126,28 @@ def test_dual_sink_lists_documents_that_were_not_indexed(spark):
     dual_sink.start_dual_sink(landed_stream(spark, os.path.join(folder, "*"), 10), out, os.path.join(out, "checkpoint"), sender=sender)
     failures = spark.read.parquet(os.path.join(out, "delivery", "batch_id=0", "failures"))
     assert [tuple(r) for r in failures.collect()] == [("0-2", "refused")]
+
+
+def test_hours_are_whole_when_files_come_out_of_order(spark):
+    folder, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    first = datetime(2025, 9, 10, tzinfo=timezone.utc)
+    rows = []
+    for i in range(80):  # two messages an hour; every tenth arrives five hours late
+        at = first + timedelta(hours=i // 2)
+        body = {"id": 1, "dateTime": f"{at:%Y-%m-%d %H:%M:%S}", "title": "AB"[i % 2], "artist": "x", "streams": "5", "position": 1}
+        rows.append((b"PL1", json.dumps(body).encode(), "chart-snapshots", 0, i, at + timedelta(hours=5 * (i % 10 == 0)), 0))
+    for n, part in enumerate((rows[60:], rows[:20], rows[30:60] + rows[:5], rows[20:31])):  # newest first, with copies
+        spark.createDataFrame(part, MESSAGE_DDL).coalesce(1).write.parquet(os.path.join(folder, str(n)))
+    stream = landed_stream(spark, os.path.join(folder, "*"), 1)
+    path = lambda *names: os.path.join(out, *names)
+    messages = decode_messages(spark.createDataFrame(rows, MESSAGE_DDL))
+
+    activity.start_hourly_activity(stream, path("log"), path("hours"), path("c1"))
+    want = messages.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(F.count("*").alias("n"), F.count_distinct("title").alias("t"))
+    got = activity.read_hours(spark, path("hours"), activity.HOURLY_DDL)
+    assert rows_of(got, "hour", "messages", "titles") == rows_of(want, "hour", "n", "t")
+    assert rows_of(got, "accepted") == rows_of(got, "messages")
+
+    activity.start_event_time_windows(stream, path("event_log"), path("event_hours"), path("c2"))
+    want = messages.where("offset % 10 > 0").groupBy(F.date_trunc("hour", "observed_at").alias("hour")).agg(F.count("*").alias("n"))
+    assert rows_of(activity.read_hours(spark, path("event_hours"), activity.EVENT_DDL), "window_start", "snapshots") == rows_of(want, "hour", "n")
