@@ -149,6 +149,20 @@ def test_quotes_are_linked_through_nested_and_partial_replies(spark):
     assert (got[2]["text"], got[3]["text"], got[5]["text"]) == ("Press the red button twice.", "Thanks, that helped a lot.", "Indeed.")
 
 
+def test_repeated_messages_keep_their_own_conversations(spark):
+    # Made-up chats that open with the same question; the last two run side by side.
+    rows = [
+        (1, "How do I reset the oven?"), (2, "> How do I reset the oven?\nHold the red button."),
+        (11, "How do I reset the oven?"), (12, "> How do I reset the oven?\nPull the plug for a minute."),
+        (21, "Is the train late?"), (22, "Is the museum open on Sunday?"),
+        (23, "> Is the train late?\nI am afraid it is."), (24, "> Is the museum open on Sunday?\nI am afraid it is."),
+        (25, ">> Is the train late?\n> I am afraid it is.\nThen I will walk."),
+    ] + [(100 + i, "> How do I reset the oven?\nSame here.") for i in range(300)]
+    got = {r["message_id"]: r["parent_id"] for r in quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert {i: got[i] for i in (1, 2, 11, 12, 23, 24, 25)} == {1: None, 2: 1, 11: None, 12: 11, 23: 21, 24: 22, 25: 23}
+    assert {got[100 + i] for i in range(300)} == {11}
+
+
 def test_neighbours_reach_high_recall_and_exact_scores(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
