@@ -18,9 +18,6 @@ from chartrank.operators.ordinal import row_number_within
 MARK, FIELD = "\u0001", "\u0002"  # separate passages and their level in an intermediate text
 
 
-LEAST_CHARS = 12  # shorter quotes ("yes", "thanks") say nothing about their origin
-
-
 def passages(text: Column) -> Column:
     """The passages of a message as (level, body): runs of lines with equally many ``>``; level 0 is its own text."""
     clean = F.translate(F.coalesce(text, F.lit("")), MARK + FIELD, "")
@@ -64,7 +61,7 @@ def _units(found: DataFrame) -> DataFrame:
         p["level"].alias("level"), p["body"].alias("body"), _around(p, i).alias("around")))))
     lines = F.when(F.col("body").contains("\n"), F.split("body", "\n")).otherwise(F.array().cast("array<string>"))
     rows = rows.select("message_id", "level", "around", F.explode(F.concat(F.array("body"), lines)).alias("unit"))
-    rows = rows.withColumn("unit", normalised(F.col("unit"))).where(F.length("unit") >= LEAST_CHARS)
+    rows = rows.withColumn("unit", normalised(F.col("unit"))).where("unit <> ''")
     rows = rows.select("message_id", "level", "unit", F.posexplode("around").alias("deeper", "answered"))
     key = F.unhex(F.md5(F.concat("answered", F.lit(FIELD), "unit")))
     return rows.select("message_id", "level", key.alias("key"), F.length("unit").alias("chars"), "deeper")

@@ -163,6 +163,14 @@ def test_repeated_messages_keep_their_own_conversations(spark):
     assert {got[100 + i] for i in range(300)} == {11}
 
 
+def test_short_messages_are_found_by_their_quotes(spark):
+    # Made-up chat turns.
+    rows = [(1, "Shall I book the table?"), (2, "> Shall I book the table?\nYes"), (3, "Shall I call them?"), (4, "> Shall I call them?\nYes"),
+            (5, ">> Shall I book the table?\n> Yes\nDone"), (6, "> Done\nThanks!"), (7, "> Thanks!\n:)")]
+    got = {r["message_id"]: r["parent_id"] for r in quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: 5, 7: 6}
+
+
 def test_neighbours_reach_high_recall_and_exact_scores(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
