@@ -14,7 +14,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartrank.llm.common import held_out, map_texts
@@ -25,7 +25,6 @@ ship_by_value(__name__)
 
 ORDER = 4
 UNKNOWN = "und"
-MAX_GRAMS = 300_000  # commonest sequences kept per language
 REJECT_SPREADS = 8.0  # spreads above a language's usual cross-entropy
 CALIBRATION_TEXTS = 3000
 CHUNK = 1 << 20  # characters looked up at once
@@ -191,15 +190,14 @@ class Identifier:
 def language_identifier(docs: DataFrame) -> Identifier:
     """Learn from all ``docs`` with text and lang outside the held-out fold.
 
-    The counts cover all of them; of each language, the ``MAX_GRAMS`` commonest
-    sequences are kept.  Up to about ``CALIBRATION_TEXTS`` of the texts set
+    The counts cover every sequence of all of them.  Up to about ``CALIBRATION_TEXTS`` of the texts set
     the limits of rejection.  Without any labelled text, nothing is identified.
     """
     letters = letter_table()
     known = docs.where(~held_out(F.col("doc_id"), 4, 2) & F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = gram_counts(known, letters)
     by_lang: dict = {}
-    table = commonest(counts).toPandas()
+    table = counts.toPandas()
     for lang, own in table.groupby("lang"):
         own = own.assign(gram=own["gram"].to_numpy().view(np.uint64)).sort_values("gram")
         by_lang[lang] = own["gram"].to_numpy(), own["count"].to_numpy()
@@ -212,12 +210,6 @@ def language_identifier(docs: DataFrame) -> Identifier:
     return identifier
 
 
-def commonest(counts: DataFrame) -> DataFrame:
-    """The ``MAX_GRAMS`` most frequent sequences of each language."""
-    ranked = counts.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram")))
-    return ranked.where(F.col("n") <= MAX_GRAMS).drop("n")
-
-
 def identify(docs: DataFrame, identifier: Identifier, keep: list[str]) -> DataFrame:
     """``keep``, lang_pred, score, accepted, entropy and chars for every whole text.
 

@@ -300,6 +300,14 @@ def test_classifiers_on_unseen_texts(spark, odd_docs):
     assert {r["lang_pred"] for r in language.identify(odd_docs, language.language_identifier(nothing), ["doc_id"]).collect()} == {"und"}
 
 
+def test_every_sequence_of_a_language_counts(spark):
+    rng = np.random.default_rng(3)  # made-up text in a script of many characters
+    text = "".join(map(chr, rng.integers(0x4E00, 0x9F00, 400_000)))
+    docs = spark.createDataFrame([(i, text, "zz") for i in range(8)], "doc_id long, text string, lang string")
+    grams = np.unique(language.packed(text, language.letter_table()))
+    assert len(language.language_identifier(docs).models.grams) >= len(grams)
+
+
 def test_models_are_probabilities():
     letters = language.letter_table()
     counts = {lang: [np.zeros(0, np.uint64), np.zeros(0, np.int64)] for lang in "ab"}
