@@ -4,8 +4,9 @@ Every language gets an interpolated Kneser-Ney model of four characters,
 counted over all labelled texts.  The models of all languages lie side by side
 in sorted arrays of packed characters, so one binary search finds a sequence's
 probability in each of them.  The language with the lowest cross-entropy per
-character wins.  Texts whose cross-entropy is far above what their language's
-own texts have are rejected: they are in none of the known languages.
+character wins.  Texts whose cross-entropy is above what nearly all of that
+language's own texts of their length have are rejected: they are in none of the
+known languages.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartrank.llm.common import held_out, map_texts
+from chartrank.llm.common import held_out, map_texts, store
 from chartrank.session import ship_by_value
 from chartrank.sources.tables import read_table
 
@@ -25,8 +27,10 @@ ship_by_value(__name__)
 
 ORDER = 4
 UNKNOWN = "und"
-REJECT_SPREADS = 8.0  # spreads above a language's usual cross-entropy
-CALIBRATION_TEXTS = 3000
+USUAL_SHARE = 1.0  # of a language's texts set its limit of rejection
+MARGIN = 1.25  # the limit lies this much further from the median than that share
+LEAST_TEXTS = 100  # of one length, below which a language takes the limits of all languages together
+LENGTHS = 13  # classes of text length, each up to twice the one before; the last has no end
 CHUNK = 1 << 20  # characters looked up at once
 SPACE = 32
 
@@ -153,23 +157,20 @@ class Models:
 
 
 class Identifier:
-    """Predicts languages and knows each one's usual cross-entropy."""
+    """Predicts languages and knows up to which cross-entropy a text belongs to one."""
 
     def __init__(self, models: Models | None, letters: np.ndarray):
         self.models, self.letters = models, letters
-        self.usual: dict[str, tuple[float, float, float]] = {}
-
-    def calibrate(self, rows: list[tuple[str, float, int]]) -> None:
-        """Learn the usual cross-entropy of each language from (lang, cross-entropy, characters)."""
-        for lang in self.models.langs:
-            own = np.array([(h, n) for l, h, n in rows if l == lang and n > 0]).reshape(-1, 2)
-            if len(own) >= 10:
-                mean = np.average(own[:, 0], weights=np.minimum(own[:, 1], 1000))
-                # The spread of long texts, and the noise that a short text's few characters add.
-                long = own[own[:, 1] >= np.median(own[:, 1])]
-                spread = np.sqrt(np.mean((long[:, 0] - mean) ** 2)) + 0.02
-                noise = np.sqrt(np.mean((own[:, 0] - mean) ** 2 * own[:, 1]))
-                self.usual[lang] = float(mean), float(spread), float(noise)
+        # Better than guessing among all characters is the least that a known language gives.
+        self.limits = {lang: np.full(LENGTHS, np.log(models.chars)) for lang in models.langs} if models else {}
+
+    def calibrate(self, medians: dict[str, float], own: dict[tuple[str, int], float], pooled: dict[int, float]) -> None:
+        """Set the limits from each language's median and the usual excess over it, by language and length or by length alone."""
+        for lang in self.models.langs if pooled else []:
+            median = medians.get(lang, max(medians.values()))
+            for length in range(LENGTHS):
+                nearest = min(pooled, key=lambda other: (abs(other - length), other))
+                self.limits[lang][length] = median + MARGIN * own.get((lang, length), pooled[nearest])
 
     def predict(self, texts: list[str | None]) -> dict:
         made: dict = {"lang_pred": [], "score": [], "accepted": [], "entropy": [], "chars": []}
@@ -180,8 +181,7 @@ class Identifier:
                 best = int(entropy.argmin())
                 lang = self.models.langs[best]
                 score = float(1 / np.exp((entropy[best] - entropy) * min(n, 50)).sum())
-                mean, spread, noise = self.usual.get(lang, (np.inf, 0.0, 0.0))
-                accepted = bool(entropy[best] <= mean + REJECT_SPREADS * np.hypot(spread, noise / np.sqrt(n)))
+                accepted = bool(entropy[best] <= self.limits[lang][min(n.bit_length(), LENGTHS) - 1])
             for name, value in zip(made, (lang, score, accepted, float(entropy.min()), n)):
                 made[name].append(value)
         return made
@@ -190,26 +190,54 @@ class Identifier:
 def language_identifier(docs: DataFrame) -> Identifier:
     """Learn from all ``docs`` with text and lang outside the held-out fold.
 
-    The counts cover every sequence of all of them.  Up to about ``CALIBRATION_TEXTS`` of the texts set
-    the limits of rejection.  Without any labelled text, nothing is identified.
+    Every sequence of every text counts.  The limits of rejection come from all
+    of these texts too, each scored by models of the half that it is not in.
+    Without any labelled text, nothing is identified.
     """
     letters = letter_table()
     known = docs.where(~held_out(F.col("doc_id"), 4, 2) & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    counts = gram_counts(known, letters)
-    by_lang: dict = {}
-    table = counts.toPandas()
-    for lang, own in table.groupby("lang"):
-        own = own.assign(gram=own["gram"].to_numpy().view(np.uint64)).sort_values("gram")
-        by_lang[lang] = own["gram"].to_numpy(), own["count"].to_numpy()
-    identifier = Identifier(Models(by_lang) if by_lang else None, letters)
-    if by_lang:
-        rows = known.count()
-        some = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, rows // CALIBRATION_TEXTS))) == 0)
-        scored = identify(some, identifier, ["lang"]).select("lang", "entropy", "chars").collect()
-        identifier.calibrate([tuple(r) for r in scored])
+    half = F.pmod(F.xxhash64("text"), F.lit(2))  # copies of a text are in one half
+    table = gram_counts(known.select(F.concat(half.cast("string"), "lang").alias("lang"), "text"), letters).toArrow()
+    halves: tuple[dict, dict] = {}, {}
+    for key in table.column("lang").unique().to_pylist():
+        own = table.filter(pc.equal(table.column("lang"), key))
+        grams = own.column("gram").to_numpy().view(np.uint64)
+        order = np.argsort(grams)
+        halves[int(key[0])][key[1:]] = grams[order], own.column("count").to_numpy()[order]
+    whole = {lang: added([h[lang] for h in halves if lang in h]) for lang in halves[0].keys() | halves[1].keys()}
+    identifier = Identifier(Models(whole) if whole else None, letters)
+    if all(halves):
+        scored = [
+            identify(known.where(half == n), Identifier(Models(halves[1 - n]), letters), ["lang"]) for n in (0, 1)]
+        identifier.calibrate(*usual_entropies(scored[0].unionByName(scored[1])))
     return identifier
 
 
+def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences and counts of several texts together."""
+    grams, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return grams, np.bincount(place, weights=np.concatenate([n for _, n in parts])).astype(np.int64)
+
+
+def usual_entropies(scored: DataFrame) -> tuple[dict, dict, dict]:
+    """The median cross-entropy of each language, and how far above it ``USUAL_SHARE`` of the texts stay.
+
+    The excess is given by language and length, where there are enough texts, and by length for all languages.
+    """
+    length = F.least(F.length(F.bin("chars")), F.lit(LENGTHS)) - 1
+    right = scored.where("chars > 0 and lang = lang_pred").select("lang", "entropy", length.alias("length"))
+    right = store(right, "entropies")
+    medians = {r[0]: r[1] for r in right.groupBy("lang").agg(F.percentile_approx("entropy", 0.5)).collect()}
+    if not medians:
+        return {}, {}, {}
+    middle = F.create_map(*[F.lit(x) for pair in medians.items() for x in pair])[F.col("lang")]
+    above = right.withColumn("excess", F.col("entropy") - middle)
+    high = F.percentile_approx("excess", USUAL_SHARE).alias("high")
+    own = above.groupBy("lang", "length").agg(F.count(F.lit(1)).alias("texts"), high).where(F.col("texts") >= LEAST_TEXTS)
+    pooled = above.groupBy("length").agg(high)
+    return medians, {(r["lang"], r["length"]): r["high"] for r in own.collect()}, {r["length"]: r["high"] for r in pooled.collect()}
+
+
 def identify(docs: DataFrame, identifier: Identifier, keep: list[str]) -> DataFrame:
     """``keep``, lang_pred, score, accepted, entropy and chars for every whole text.
 

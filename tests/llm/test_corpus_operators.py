@@ -308,6 +308,21 @@ def test_every_sequence_of_a_language_counts(spark):
     assert len(language.language_identifier(docs).models.grams) >= len(grams)
 
 
+def made_up_languages(spark, texts):
+    """Documents in invented languages, so many of each."""
+    rng = random.Random(9)
+    syllables = {"aa": ("ka", "lo", "mi", "ten"), "bb": ("sch", "ur", "eit", "ver"), "rare": ("zo", "qui", "pax", "dru"), "other": ("zo", "qui", "pex", "dri", "woh")}
+    rows = [(lang, words(rng, rng.randint(60, 200), syllables[lang])) for lang, count in texts.items() for _ in range(count)]
+    return spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(rows)], "doc_id long, text string, lang string")
+
+
+def test_languages_with_few_texts_have_limits_too(spark):
+    known = made_up_languages(spark, {"aa": 300, "bb": 300, "rare": 8})
+    unknown = made_up_languages(spark, {"other": 50})
+    found = language.identify(unknown, language.language_identifier(known), ["doc_id"]).collect()
+    assert any(r["lang_pred"] == "rare" for r in found) and not any(r["accepted"] for r in found)
+
+
 def test_models_are_probabilities():
     letters = language.letter_table()
     counts = {lang: [np.zeros(0, np.uint64), np.zeros(0, np.int64)] for lang in "ab"}
