@@ -27,7 +27,7 @@ ship_by_value(__name__)
 
 ORDER = 4
 UNKNOWN = "und"
-USUAL_SHARE = 1.0  # of a language's texts set its limit of rejection
+USUAL_SHARE = 0.995  # of a language's texts set its limit of rejection
 MARGIN = 1.25  # the limit lies this much further from the median than that share
 LEAST_TEXTS = 100  # of one length, below which a language takes the limits of all languages together
 LENGTHS = 13  # classes of text length, each up to twice the one before; the last has no end

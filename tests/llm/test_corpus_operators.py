@@ -323,6 +323,16 @@ def test_languages_with_few_texts_have_limits_too(spark):
     assert any(r["lang_pred"] == "rare" for r in found) and not any(r["accepted"] for r in found)
 
 
+@pytest.mark.parametrize("left_out", ["en", "de"])
+def test_a_language_left_out_of_training_is_rejected(spark, sf001, left_out):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang").where("lang is not null")
+    identifier = language.language_identifier(docs.where(F.col("lang") != left_out))
+    found = language.identify(docs, identifier, ["doc_id", "lang"])
+    found = found.where("chars > 0 and pmod(crc32(cast(doc_id as string)), 4) = 2").groupBy((F.col("lang") == left_out).alias("unknown"))
+    share = {r["unknown"]: r["share"] for r in found.agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert share[True] < 0.05 and share[False] > 0.95
+
+
 def test_models_are_probabilities():
     letters = language.letter_table()
     counts = {lang: [np.zeros(0, np.uint64), np.zeros(0, np.int64)] for lang in "ab"}
