@@ -107,10 +107,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def keep_one(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with all its columns.
 
-    Documents without an id come after all others, and of rows that repeat an id one stays.
+    Documents without an id come after all others.  Different texts that share
+    an id are documents of their own; of rows that repeat id and text one stays.
     """
-    unnamed = F.lit(2**63 - 1) - F.xxhash64("text").bitwiseAND(F.lit(2**61 - 1))
-    docs = docs.withColumn("__row", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    number = F.col("doc_id").cast("long")
+    row = F.struct(number.isNull().alias("unnamed"), F.coalesce(number, F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    docs = docs.withColumn("__row", row)
     groups = near_duplicates(docs.select(F.col("__row").alias("doc_id"), "text"))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row")).distinct()
     return docs.join(first, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")

@@ -128,6 +128,13 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert kept.columns == docs.columns and kept.count() == len(set(group.values()))
 
 
+def test_different_texts_that_share_an_id_are_kept(spark):
+    rng = random.Random(12)
+    one, two = words(rng, 80), words(rng, 80)
+    docs = spark.createDataFrame([(1, one), (1, two), (2, one), (1, one)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in simhash.keep_one(docs).collect()) == sorted([(1, one), (1, two)])
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = {r["vertex"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
