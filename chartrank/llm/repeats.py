@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,11 +84,14 @@ def neighbourhoods(data: bytes, least: int) -> tuple[np.ndarray, ...]:
 
 
 def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, int, int, int]]:
-    """Every maximal repeat of at least ``least`` bytes in ``texts``, as (text, offset, length, passage) for each occurrence.
+    """Where the maximal repeats of at least ``least`` bytes in ``texts`` occur: (text, offset, length, passage).
 
-    ``passage`` is a hash of the repeated bytes.  What precedes the start of a text is taken to differ everywhere.
+    Every place is given once, with the longest of the repeats that start there.
+    ``passage`` is a hash of their first ``least`` bytes, so it brings together
+    all places of a repeat and of those that continue it.  What precedes the
+    start of a text is taken to differ everywhere.
     """
-    data, hashes = b"".join(texts), None
+    data = b"".join(texts)
     ends = np.cumsum([len(t) for t in texts])
     starts = ends - [len(t) for t in texts]
     windows = np.maximum(ends - starts - least + 1, 0)
@@ -107,23 +111,27 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, int,
 
     end = ends[owner]
     suffixes = sorted((data[p:e], b, t, p) for p, e, b, t in zip(place[chosen].tolist(), end[chosen].tolist(), before[chosen].tolist(), owner[chosen].tolist()))
-    open_intervals: list[list] = []  # (common prefix, first suffix, the byte before all of them or None)
+    # Each open interval: its common prefix, the byte before all of its suffixes or -2, and those not reported yet.
+    open_intervals: list[list] = []
     for i in range(1, len(suffixes) + 1):
         shared = _common_prefix(suffixes[i - 1][0], suffixes[i][0]) if i < len(suffixes) else 0
         shared = shared if shared >= least else 0
-        start, left = i - 1, suffixes[i - 1][1]
+        left, waiting = suffixes[i - 1][1], [i - 1]
         while open_intervals and open_intervals[-1][0] > shared:
-            length, start, others = open_intervals.pop()
+            length, others, own = open_intervals.pop()
             left = others if others == left and left >= 0 else -2
+            waiting = own + waiting
             if left == -2:
-                passage = xxhash.xxh64_intdigest(suffixes[start][0][:length]) - (1 << 63)
-                for _, _, text, p in suffixes[start:i]:
+                passage = xxhash.xxh64_intdigest(suffixes[i - 1][0][:least]) - (1 << 63)
+                for _, _, text, p in (suffixes[j] for j in waiting):
                     yield text, p - int(starts[text]), length, passage
+                waiting = []
         if shared and open_intervals and open_intervals[-1][0] == shared:
             top = open_intervals[-1]
-            top[2] = top[2] if top[2] == left and left >= 0 else -2
+            top[1] = top[1] if top[1] == left and left >= 0 else -2
+            top[2] += waiting
         elif shared:
-            open_intervals.append([shared, start, left])
+            open_intervals.append([shared, left, waiting])
 
 
 def _common_prefix(a: bytes, b: bytes) -> int:
@@ -155,9 +163,9 @@ def _candidates(docs: DataFrame, least: int) -> DataFrame:
             found = neighbourhoods(encoded(text), least)
             kept = may_hold(blocks.value[0], found[2].view(np.uint64))
             rows.append([x[kept] for x in found])
-        return {name: [row[i] for row in rows] for i, name in enumerate(names)}
+        return {name: [row[i].astype(np.int32) if i < 2 else row[i] for row in rows] for i, name in enumerate(names)}
 
-    found = map_texts(_keyed(docs), likely, ", ".join(f"{n} array<long>" for n in names), ["doc_id", "digest"])
+    found = map_texts(_keyed(docs), likely, "start array<int>, length array<int>, piece array<long>, content array<long>", ["doc_id", "digest"])
     return store(found.select("doc_id", "digest", _zipped(names)), "neighbourhoods")
 
 
@@ -170,7 +178,7 @@ def _in_suffix_arrays(stretches: DataFrame, least: int) -> DataFrame:
         def repeats() -> pa.RecordBatch:
             found = list(maximal_repeats([r[2] for r in rows], least))
             columns = [[rows[t][0] for t, *_ in found], [rows[t][1] for t, *_ in found], *([f[i] for f in found] for i in (1, 2, 3))]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["piece", "content", "offset", "size", "passage"])
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i in (2, 3) else pa.int64()) for i, c in enumerate(columns)], ["piece", "content", "offset", "size", "passage"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -183,7 +191,7 @@ def _in_suffix_arrays(stretches: DataFrame, least: int) -> DataFrame:
         yield repeats()
 
     ordered = stretches.repartition("piece").sortWithinPartitions("piece")
-    return ordered.select("piece", "content", "bytes").mapInArrow(scan, "piece long, content long, offset long, size long, passage long")
+    return ordered.select("piece", "content", "bytes").mapInArrow(scan, "piece long, content long, offset int, size int, passage long")
 
 
 def _window_by_window(stretches: DataFrame, least: int) -> DataFrame:
@@ -191,40 +199,62 @@ def _window_by_window(stretches: DataFrame, least: int) -> DataFrame:
 
     def windows(stretch: list[bytes]) -> dict:
         places = [np.arange(len(s) - least + 1) for s in stretch]
-        return {"offset": places, "passage": [Hashes(s).between(p, p + least).view(np.int64) for s, p in zip(stretch, places)]}
+        return {"offset": [p.astype(np.int32) for p in places], "passage": [Hashes(s).between(p, p + least).view(np.int64) for s, p in zip(stretch, places)]}
 
-    found = map_texts(stretches.withColumn("text", F.col("bytes")), windows, "offset array<long>, passage array<long>", ["piece", "content"])
+    found = map_texts(stretches.withColumn("text", F.col("bytes")), windows, "offset array<int>, passage array<long>", ["piece", "content"])
     found = store(found.select("piece", "content", _zipped(["offset", "passage"])), "windows")
     repeated = found.groupBy("piece", "passage").count().where("count > 1").drop("count")
-    return found.join(repeated, ["piece", "passage"]).select("piece", "content", "offset", F.lit(least).cast("long").alias("size"), "passage")
+    return found.join(repeated, ["piece", "passage"]).select("piece", "content", "offset", F.lit(least).alias("size"), "passage")
 
 
-def repeated_passages(docs: DataFrame, least: int = LEAST, array_bytes: int = ARRAY_BYTES) -> DataFrame:
-    """All occurrences of the passages of at least ``least`` (over 32) bytes that ``docs`` (doc_id, text) repeat.
+def _among(keys: DataFrame) -> Column:
+    """Whether the column ``digest`` may be among those of ``keys``; texts that cannot be need no shuffle."""
+    digests = keys.select(F.lit(0).alias("part"), F.col("digest").alias("hash")).distinct()
+    blocks = keys.sparkSession.sparkContext.broadcast(make_filters(digests, {0: digests.count()}))
 
-    Returns doc_id, digest (xxhash64 of the text), start and size in UTF-8 bytes,
-    and passage: occurrences with equal passage hold the same bytes.  A long
-    repeat is reported in overlapping parts, one for each neighbourhood.
-    Passages never cross documents; occurrences in one document count, also if
-    they overlap.  Null and shorter texts have none.
-    """
+    @F.pandas_udf("boolean")
+    def among(digest: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(blocks.value[0], digest.to_numpy().view(np.uint64)))
+
+    return among("digest")
+
+
+def _found(docs: DataFrame, least: int, array_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The neighbourhoods that may repeat, and what repeats in each content: piece, content, offset, size, passage."""
     candidates = _candidates(docs, least)
     places = F.struct("doc_id", "digest", "start", "length")
     distinct = store(candidates.groupBy("piece", "content").agg(F.count(F.lit(1)).alias("places"), F.min(places).alias("place")), "contents")
     pieces = distinct.groupBy("piece").agg(F.count(F.lit(1)).alias("contents"), F.sum("place.length").alias("bytes")).where("contents > 1")
     compared = distinct.join(pieces, "piece").select("piece", "content", "place.*", (F.col("bytes") > array_bytes).alias("common"))
-    by_doc = compared.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("piece", "content", "common", "start", "length")).alias("wanted"))
-    texts = _keyed(docs)
+    by_doc = store(compared.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("piece", "content", "common", "start", "length")).alias("wanted")), "wanted")
+    texts = _keyed(docs).where(_among(by_doc))
     cut = texts.join(by_doc, null_safe(texts, by_doc, ["doc_id", "digest"])).withColumn("bytes", F.col("text").cast("binary"))
     stretches = store(cut.select(F.inline(F.transform("wanted", lambda w: F.struct(
         w["piece"].alias("piece"), w["content"].alias("content"), w["common"].alias("common"),
-        F.substring("bytes", w["start"].cast("int") + 1, w["length"].cast("int")).alias("bytes"))))), "stretches")
+        F.substring("bytes", w["start"] + 1, w["length"]).alias("bytes"))))), "stretches")
+    whole = distinct.where("places > 1").select("piece", "content", F.lit(0).alias("offset"), F.col("place.length").alias("size"), F.col("content").alias("passage"))
+    compared = _in_suffix_arrays(stretches.where("not common"), least).unionByName(_window_by_window(stretches.where("common"), least))
+    return candidates, whole.unionByName(compared)
+
 
-    whole = distinct.where("places > 1").select("piece", "content", F.lit(0).cast("long").alias("offset"), F.col("place.length").alias("size"), F.col("content").alias("passage"))
-    found = whole.unionByName(_in_suffix_arrays(stretches.where("not common"), least)).unionByName(_window_by_window(stretches.where("common"), least))
-    found = found.groupBy("piece", "content").agg(F.collect_set(F.struct("offset", "size", "passage")).alias("repeats"))
-    occurrences = candidates.join(found, ["piece", "content"]).select("doc_id", "digest", "start", F.inline("repeats"))
-    return occurrences.select("doc_id", "digest", (F.col("start") + F.col("offset")).alias("start"), "size", "passage")
+def _placed(candidates: DataFrame, found: DataFrame, *columns: str) -> DataFrame:
+    """doc_id, digest, start, size and further ``columns`` of everything ``found``, wherever its content occurs."""
+    found = found.groupBy("piece", "content").agg(F.collect_set(F.struct("offset", "size", *columns)).alias("repeats"))
+    placed = candidates.join(found, ["piece", "content"]).select("doc_id", "digest", "start", F.inline("repeats"))
+    return placed.select("doc_id", "digest", (F.col("start") + F.col("offset")).alias("start"), "size", *columns)
+
+
+def repeated_passages(docs: DataFrame, least: int = LEAST, array_bytes: int = ARRAY_BYTES) -> DataFrame:
+    """All occurrences of the passages of at least ``least`` (over 32) bytes that ``docs`` (doc_id, text) repeat.
+
+    Returns doc_id, digest (xxhash64 of the text), start and size in UTF-8 bytes,
+    and passage: places with equal passage begin with the same ``least`` bytes
+    or more, and size says how far a place agrees with another one.  A long
+    repeat is reported in overlapping parts, one for each neighbourhood.
+    Passages never cross documents; occurrences in one document count, also if
+    they overlap.  Null and shorter texts have none.
+    """
+    return _placed(*_found(docs, least, array_bytes), "passage")
 
 
 def without_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -239,22 +269,25 @@ def without_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int
     return b"".join([*kept, data[at:]]), runs
 
 
-def remove_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = LEAST, array_bytes: int = ARRAY_BYTES) -> DataFrame:
     """doc_id, n_bytes, kept (binary) and n_spans of ``docs`` (doc_id, text) without any repeated passage.
 
     Every byte under a passage of ``least`` bytes that also starts anywhere else
     goes; n_spans counts the runs removed.  Null texts are empty; rows that repeat each other lose what they share.
     """
-    spans = repeated_passages(docs, least).groupBy("doc_id", "digest").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
-    texts = _keyed(docs)
-    joined = texts.join(spans, null_safe(texts, spans, ["doc_id", "digest"]), "left")
-    joined = joined.select(texts["doc_id"], F.struct(F.coalesce("text", F.lit("")).cast("binary").alias("data"), "spans").alias("text"))
-
-    def cut(rows: list[dict]) -> dict:
+    places = _placed(*_found(docs, least, array_bytes))
+    spans = store(places.groupBy("doc_id", "digest").agg(F.collect_set(F.struct("start", "size")).alias("spans")), "spans")
+    data = F.coalesce("text", F.lit("")).cast("binary").alias("data")
+    texts = _keyed(docs).withColumn("repeats", _among(spans))
+    cut, whole = texts.where("repeats"), texts.where("not repeats")
+    cut = cut.join(spans, null_safe(cut, spans, ["doc_id", "digest"]), "left").select(cut["doc_id"], F.struct(data, "spans").alias("text"))
+    whole = whole.select("doc_id", F.struct(data, F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")).alias("text"))
+
+    def removed(rows: list[dict]) -> dict:
         made = [without_spans(r["data"], [(s["start"], s["size"]) for s in r["spans"] or []]) for r in rows]
         return {"n_bytes": [len(r["data"]) for r in rows], "kept": [m[0] for m in made], "n_spans": [m[1] for m in made]}
 
-    return map_texts(joined, cut, "n_bytes long, kept binary, n_spans long", ["doc_id"])
+    return map_texts(cut.unionByName(whole), removed, "n_bytes long, kept binary, n_spans long", ["doc_id"])
 
 
 def without_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
