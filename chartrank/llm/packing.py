@@ -20,6 +20,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chartrank.llm.common import store
 from chartrank.operators.ordinal import global_row_number
@@ -49,6 +50,20 @@ def byte_level_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids by the faster implementation, and by the other one for texts that it refuses, such as a million spaces."""
+
+    def __init__(self, vocabulary: str):
+        self.vocabulary, self.fast, self.any = vocabulary, byte_level_encoding(vocabulary), None
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self.any = self.any or Tokenizer.from_str(self.vocabulary)
+            return np.array(self.any.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and cut them into pieces of at most ``capacity`` tokens.
 
@@ -62,11 +77,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
         vocabulary = f.read()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_level_encoding(vocabulary)
+        encode = Encoder(vocabulary)
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
                 first = len(ids) % capacity or capacity
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc_id, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
