@@ -25,10 +25,12 @@ def passages(text: Column) -> Column:
     lines = F.transform(F.split(clean, "\r?\n", -1), lambda line: F.struct(
         (F.length(prefix(line)) - F.length(F.replace(prefix(line), F.lit(">"), F.lit("")))).alias("level"),
         F.substring(line, F.length(prefix(line)) + 1, F.length(line)).alias("body")))
-    # A mark wherever the level changes, then one split: linear in the text's length.
-    marked = lambda ls: F.transform(ls, lambda x, i: F.concat(
-        F.when((i > 0) & (F.get(ls, i - 1)["level"] == x["level"]), F.lit("\n")).otherwise(F.concat(F.lit(MARK), x["level"], F.lit(FIELD))), x["body"]))
-    runs = F.slice(F.split(F.array_join(marked(lines), ""), MARK, -1), 2, 2**30)
+    # A mark wherever the level changes, then one split.  Each line meets the level before it in a second
+    # array: looking it up by its place would parse all lines again for every line.
+    before = F.concat(F.array(F.lit(-1)), F.transform(lines, lambda x: x["level"]))
+    marked = F.zip_with(lines, before, lambda x, level: F.concat(
+        F.when(x["level"] == level, F.lit("\n")).otherwise(F.concat(F.lit(MARK), x["level"], F.lit(FIELD))), x["body"]))
+    runs = F.slice(F.split(F.array_join(marked, ""), MARK, -1), 2, 2**30)
     return F.transform(runs, lambda r: F.struct(
         F.substring_index(r, FIELD, 1).cast("int").alias("level"), F.substring_index(r, FIELD, -1).alias("body")))
 
