@@ -36,8 +36,17 @@ SPACE = 32
 
 
 def letter_table() -> np.ndarray:
-    """For every code point, its lowest 16 bits if it is a letter, else a space."""
-    return np.array([(i & 0xFFFF if chr(i).isalpha() else SPACE) for i in range(0x110000)], dtype=np.uint16)
+    """For every code point, a 16-bit code if it is a letter, else a space.
+
+    Letters up to U+FFFF are their own codes.  Those beyond take turns in the
+    codes that no letter has, so that letters of one script hardly ever share one.
+    """
+    letter = np.array([chr(i).isalpha() for i in range(0x110000)])
+    codes = np.where(letter, np.arange(0x110000), SPACE)
+    beyond = np.flatnonzero(letter[0x10000:]) + 0x10000
+    free = np.flatnonzero(~letter[:0x10000])
+    codes[beyond] = np.resize(free[free > SPACE], len(beyond))
+    return codes.astype(np.uint16)
 
 
 def packed(text: str, letters: np.ndarray) -> np.ndarray:
@@ -53,7 +62,7 @@ def packed(text: str, letters: np.ndarray) -> np.ndarray:
 
 
 def chunks(text: str):
-    """Long texts in parts that overlap by the model's order."""
+    """Long texts in parts."""
     for at in range(0, max(len(text), 1), CHUNK):
         yield text[at : at + CHUNK]
 
