@@ -239,7 +239,8 @@ def _found(docs: DataFrame, least: int, array_bytes: int) -> tuple[DataFrame, Da
 
 def _placed(candidates: DataFrame, found: DataFrame, *columns: str) -> DataFrame:
     """doc_id, digest, start, size and further ``columns`` of everything ``found``, wherever its content occurs."""
-    found = found.groupBy("piece", "content").agg(F.collect_set(F.struct("offset", "size", *columns)).alias("repeats"))
+    # Stored, so that Spark can split the join where one content fills a third of all places.
+    found = store(found.groupBy("piece", "content").agg(F.collect_set(F.struct("offset", "size", *columns)).alias("repeats")), "repeats")
     placed = candidates.join(found, ["piece", "content"]).select("doc_id", "digest", "start", F.inline("repeats"))
     return placed.select("doc_id", "digest", (F.col("start") + F.col("offset")).alias("start"), "size", *columns)
 
