@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -353,3 +354,24 @@ def test_models_are_probabilities():
 
 def test_stored_intermediates_are_removed(spark):
     drop_stored(spark)
+
+
+def test_a_text_of_two_million_spaces_is_packed(spark):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.createDataFrame([(1, " " * 2_000_000), (2, "plain")], "doc_id long, text string")
+    got = packing.packed_documents(docs, tokenizer).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r["doc_id"]: r["n"] > 1 for r in got} == {1: True, 2: True}
+
+
+def test_messages_of_many_lines_are_parsed_in_one_go(spark):
+    lines = [f"{'> ' * (i // 3 % 3)}line {i}" for i in range(100_000)]
+    started = time.monotonic()
+    found = spark.createDataFrame([("\n".join(lines),)], "text string").select(quotes.passages(F.col("text")).alias("p")).first()["p"]
+    assert time.monotonic() - started < 30
+    assert len(found) == len(lines) // 3 + 1 and found[1] == (1, "line 3\nline 4\nline 5")
+
+
+def test_letters_beyond_the_basic_plane_make_a_language(spark):
+    letters = language.letter_table()
+    gothic, deseret = (language.packed("".join(map(chr, range(start, start + 20))), letters) for start in (0x10330, 0x10450))
+    assert len(gothic) > 15 and not set(gothic.tolist()) & set(deseret.tolist())
