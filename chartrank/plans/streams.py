@@ -20,11 +20,11 @@ from chartrank.operators.versioned import VersionedTable
 from chartrank.plans.exports import prediction_documents
 from chartrank.plans.legacy import legacy_history_import
 from chartrank.plans.models import rank_prediction, scoring_models
-from chartrank.schemas import HISTORY_COLUMNS
+from chartrank.schemas import HISTORY_COLUMNS, MESSAGE_DDL
 from chartrank.session import ensure_utc, new_run_dir
 from chartrank.sources import search_index
 from chartrank.sources.tables import read_table, table_path
-from chartrank.streaming import activity, archive, dedupe, dual_sink, heavy_hitters, ingest, live_scoring, relay, state
+from chartrank.streaming import activity, archive, changes, dedupe, dual_sink, heavy_hitters, ingest, live_scoring, relay, sessions, state
 from chartrank.streaming.sources import landed_stream
 
 OWNER_KEYS = ["playlist_id", "position"]
@@ -70,6 +70,27 @@ def stream_position_owner_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return table.read().select("playlist_id", "position", F.col("owner").alias("title"), "since", "since_seq")
 
 
+def stream_owner_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every takeover of a chart position, as the stream reported it."""
+    run = new_run_dir(spark, "stream_owner_changes")
+    out = os.path.join(run, "changes")
+    for _ in range(2):
+        changes.start_owner_changes(_source(spark, tables_dir), out, os.path.join(run, "checkpoint"))
+    return changes.read_changes(spark, out)
+
+
+def stream_poll_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls written as they closed; the end of the table closes the last ones after a restart."""
+    run = new_run_dir(spark, "stream_poll_sessions")
+    polls, late, ends, checkpoint = (os.path.join(run, p) for p in ("polls", "late", "ends", "checkpoint"))
+    spark.createDataFrame([], MESSAGE_DDL).write.parquet(ends)
+    for _ in range(2):
+        messages = _source(spark, tables_dir).unionByName(landed_stream(spark, ends))
+        sessions.start_poll_sessions(messages, polls, late, checkpoint)
+        sessions.end_marker(spark, ends)
+    return sessions.read_polls(spark, polls)
+
+
 def stream_current_chart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_current_chart")
     table = VersionedTable(spark, os.path.join(run, "chart"), OWNER_KEYS)
