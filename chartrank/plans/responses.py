@@ -95,8 +95,12 @@ def snapshot_id(fetched_at: Column, video_id: Column) -> Column:
 
 def poll_snapshot_events(playlist_responses: DataFrame, video_responses: DataFrame) -> DataFrame:
     """One snapshot event per chartable listed video, in the history layout."""
-    m = _matched(playlist_responses, video_responses).where(_reason().isNull())
-    return m.select(
+    return events_of(_matched(playlist_responses, video_responses))
+
+
+def events_of(matched: DataFrame) -> DataFrame:
+    """The snapshot events of listed items that have been matched to their fetches."""
+    return matched.where(_reason().isNull()).select(
         "playlist_id",
         (F.unix_micros("polled_at") * 1000 + F.col("position")).alias("seq"),
         snapshot_id(F.col("fetched_at"), F.col("video_id")).alias("id"),
@@ -112,8 +116,12 @@ def poll_snapshot_events(playlist_responses: DataFrame, video_responses: DataFra
 
 def unavailable_items(playlist_responses: DataFrame, video_responses: DataFrame) -> DataFrame:
     """Listed items (positions 1..100) that produced no snapshot event, with the reason."""
-    m = _matched(playlist_responses, video_responses).withColumn("reason", _reason())
-    return m.where(F.col("reason").isNotNull()).select(
+    return unavailable_of(_matched(playlist_responses, video_responses))
+
+
+def unavailable_of(matched: DataFrame) -> DataFrame:
+    """The listed items that make no event, with the reason."""
+    return matched.withColumn("reason", _reason()).where(F.col("reason").isNotNull()).select(
         "playlist_id", "polled_at", F.col("position").cast("int").alias("position"), "video_id", "reason"
     )
 

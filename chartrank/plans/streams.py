@@ -24,7 +24,7 @@ from chartrank.schemas import HISTORY_COLUMNS, MESSAGE_DDL
 from chartrank.session import ensure_utc, new_run_dir
 from chartrank.sources import search_index
 from chartrank.sources.tables import read_table, table_path
-from chartrank.streaming import activity, archive, changes, dedupe, dual_sink, heavy_hitters, ingest, live_scoring, relay, sessions, state
+from chartrank.streaming import activity, archive, changes, dedupe, dual_sink, heavy_hitters, ingest, live_scoring, publisher, relay, sessions, state
 from chartrank.streaming.sources import landed_stream
 
 OWNER_KEYS = ["playlist_id", "position"]
@@ -91,6 +91,25 @@ def stream_poll_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.read_polls(spark, polls)
 
 
+def stream_poll_publisher_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish polls as their responses stream in; the end of both tables settles the last ones after a restart."""
+    ensure_utc(spark)
+    run = new_run_dir(spark, "stream_poll_publisher")
+    names = ("playlist_responses", "video_responses")
+    ends = [os.path.join(run, "ends", name) for name in names]
+    schemas = [read_table(spark, tables_dir, name).schema for name in names]
+    for end, schema in zip(ends, schemas):
+        spark.createDataFrame([], schema).write.parquet(end)
+    for _ in range(2):
+        playlists, videos = (
+            landed_stream(spark, table_path(tables_dir, name), FILES_PER_BATCH, schema).unionByName(landed_stream(spark, end, schema=schema))
+            for name, end, schema in zip(names, ends, schemas))
+        publisher.start_poll_publisher(playlists, videos, run, os.path.join(run, "checkpoint"))
+        for end, schema in zip(ends, schemas):
+            publisher.end_marker(spark, end, schema)
+    return publisher.read_ledger(spark, run)
+
+
 def stream_current_chart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_current_chart")
     table = VersionedTable(spark, os.path.join(run, "chart"), OWNER_KEYS)

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chartrank.schemas import MESSAGE_DDL
 from chartrank.session import path_status
@@ -21,13 +22,13 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str = TOPIC, max_offs
     return reader.option("startingOffsets", "earliest").load()
 
 
-def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic envelopes (Parquet) read as a stream.
+def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType | str = MESSAGE_DDL) -> DataFrame:
+    """Landed topic envelopes, or rows of another ``schema`` (Parquet), read as a stream.
 
     ``path`` may be a folder of files or a single file; for a file, its folder
     is watched with a filter on the file name.
     """
-    reader = spark.readStream.schema(MESSAGE_DDL)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "*" not in path and path_status(spark, path) == "file":
