@@ -4,7 +4,8 @@ A message body is parsed once into a VARIANT; every field is then read from
 that binary form, so the JSON text is scanned a single time per message.
 
 Rules:
-  * a message needs a key (the playlist id) and a body that is one JSON object;
+  * a message needs a key (the playlist id) and a body that is one JSON object
+    in which no key repeats: which of two values counts would depend on the reader;
   * ``title`` must be present and not null;
   * counters (likes, comments, streams) accept a JSON integer or a string of
     decimal digits, anything else is NULL; a NULL ``streams`` rejects the message;
