@@ -3,7 +3,8 @@
 A source that is to appear ``e`` times in the mix gives every document
 ``floor(e)`` certain copies.  The rest of its target is drawn: each document
 gets a random number u, and the documents are taken in the order of their odds
-u / (1 - u) divided by their inclusion odds until the target is reached.  The
+u / (1 - u) divided by their inclusion odds until the target is reached.  One
+that no longer fits is passed over, and the order is followed on.  The
 sample has a fixed size, in words, and near enough the wanted inclusion
 probabilities, which may differ from document to document.
 """
@@ -54,6 +55,30 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_cop
     return out.drop("weight", "ceiling", "ratio", "stops")
 
 
+def _taken(cuts: str) -> Column:
+    """Whether a document was drawn: each pass took what was small enough then, up to its cut in the order."""
+    return F.exists(cuts, lambda c: (F.col("size") <= c["size"]) & (F.col("order") <= c["order"]))
+
+
+def _longest_fit(left: DataFrame) -> DataFrame:
+    """For each source the first of its documents in the order that fit into ``gap`` together: source, filled, cut.
+
+    Only the stretch of the order in which the gap ends is sorted.  Sources that take nothing are left out.
+    """
+    upto = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, 0)
+    sums = left.groupBy("source", "gap", "stretch").agg(F.sum("size").alias("words"), F.max("order").alias("high"))
+    sums = sums.withColumn("upto", F.sum("words").over(upto))
+    whole = F.when(F.col("upto") <= F.col("gap"), F.struct("stretch", F.col("upto").alias("filled"), F.col("high").alias("cut")))
+    ends = sums.groupBy("source").agg(F.max(whole).alias("whole"), F.min(F.when(F.col("upto") > F.col("gap"), F.col("stretch"))).alias("last"))
+    ends = ends.select(F.col("source").alias("__source"), "whole", "last", F.coalesce("whole.filled", F.lit(0)).alias("before"))
+    split = left.join(ends, F.col("source").eqNullSafe(F.col("__source")) & (F.col("stretch") == F.col("last")))
+    ranked = split.groupBy("source", "gap", "before", "order").agg(F.sum("size").alias("size"))
+    ranked = ranked.withColumn("filled", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = ranked.where("filled <= gap").select("source", "filled", F.col("order").alias("cut"))
+    both = ranked.unionByName(ends.where("whole is not null").select(F.col("__source").alias("source"), "whole.filled", "whole.cut"))
+    return both.groupBy("source").agg(F.max("filled").alias("filled"), F.max("cut").alias("cut"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[int, ...] = WEIGHTS,
@@ -97,38 +122,38 @@ def mix_sources(
     # Stretches of the order with few documents each: only the one in which a sample ends is sorted.
     stretch = F.floor(F.col("order") / (1 + F.col("order")) * F.ceil(F.col("rows") / _BUCKET_ROWS))
     units = units.withColumn("stretch", stretch)
-    sums = units.groupBy("source", "stretch").agg(
-        F.sum("size").alias("words"), F.sum(F.col("size") * F.col("certain")).alias("certain_words"))
-    missing = join(
-        sums.groupBy("source").agg(F.sum("certain_words").alias("certain_words")), sources.select("source", "target")
-    ).select("source", (F.col("target") - F.col("certain_words")).alias("missing"))
-    upto = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, 0)
-    ends = join(sums.where("stretch is not null").withColumn("upto", F.sum("words").over(upto)), missing)
-    ends = ends.groupBy("source").agg(
-        F.min(F.when(F.col("upto") > F.col("missing"), F.struct("stretch", (F.col("missing") - F.col("upto") + F.col("words")).alias("missing")))).alias("end"),
-        F.first("missing").alias("missing"), F.max("upto").alias("all"))
-    ends = store(ends.select("source", F.col("end.stretch").alias("last"), F.coalesce("end.missing", F.col("missing") - F.col("all")).alias("missing")), "mix_ends")
-
-    in_last = join(units.where("stretch is not null").select("source", "stretch", "order", "size"), ends).where("stretch = last")
-    ranked = in_last.groupBy("source", "order", "missing").agg(F.sum("size").alias("size"))
-    ranked = ranked.withColumn("upto", F.sum("size").over(Window.partitionBy("source").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)))
-    cuts = ranked.where("upto <= missing").groupBy("source").agg(F.max("order").alias("cut"), F.max("upto").alias("filled"))
-    cuts = store(join(ends, cuts).select(
-        "source", "last", "cut", (F.col("missing") - F.coalesce("filled", F.lit(0))).alias("gap")), "mix_cuts")
-
-    taken = F.col("last").isNull() | (F.col("stretch") < F.col("last")) | F.coalesce(
-        (F.col("stretch") == F.col("last")) & (F.col("order") <= F.col("cut")), F.lit(False))
-    # The last document of a sample is the one whose size comes nearest to the words still missing.
-    off = F.abs(F.col("gap") - F.col("size"))
-    final = join(units.where("stretch is not null").select("source", "stretch", "order", "size"), cuts)
-    final = final.where(~taken & (off < F.col("gap"))).groupBy("source").agg(F.min(F.struct(off.alias("off"), "order"))["order"].alias("final"))
-    plan = store(join(join(sources, cuts), final).select(
-        "source", "source_size", "target", "rate", "rows", "last", "cut", "final"), "mix_plan")
+    certain_words = units.groupBy("source").agg(F.sum(F.col("size") * F.col("certain")).alias("certain_words"))
+    drawn_from = store(units.where("order is not null").select("source", "size", "order", "stretch", "certain"), "mix_order")
+    gap = (F.col("target") - F.col("certain_words")).alias("gap")
+    state = join(sources, certain_words).select("source", gap)
+
+    def draw(rows: DataFrame, state: DataFrame) -> DataFrame:
+        """Fill what is missing from ``rows``, pass by pass, until none fits; ``cuts`` tells which were taken."""
+        state = store(state.withColumn("cuts", F.array().cast("array<struct<size:long,order:double>>")), "mix_cuts")
+        while True:
+            filled = store(_longest_fit(join(rows, state).where((F.col("size") <= F.col("gap")) & ~_taken("cuts"))), "mix_filled")
+            if filled.isEmpty():
+                return state
+            cut = F.array(F.struct(F.floor("gap").cast("long").alias("size"), F.col("cut").alias("order")))
+            state = store(join(state, filled).select(
+                *[c for c in state.columns if c not in ("gap", "cuts")], (F.col("gap") - F.coalesce("filled", F.lit(0))).alias("gap"),
+                F.when(F.col("cut").isNull(), F.col("cuts")).otherwise(F.concat("cuts", cut)).alias("cuts")), "mix_cuts")
+
+    state = draw(drawn_from, state).withColumnRenamed("cuts", "first_cuts")
+    # Small documents that may be taken once more fill what large ones have left open.
+    state = draw(drawn_from.where(F.col("certain") + 2 <= max_copies), state)
+    # No document fits any more; one that overshoots by less than what is missing still comes nearer.
+    over = F.col("size") - F.col("gap")
+    last = join(drawn_from, state).where((over < F.col("gap")) & ~_taken("first_cuts"))
+    last = last.groupBy("source").agg(F.min(F.struct(over.alias("over"), "order"))["order"].alias("final"))
+    plan = store(join(join(sources, state), last).select("source", "source_size", "target", "rate", "rows", "first_cuts", "cuts", "final"), "mix_plan")
 
     # The columns of docs travel in a struct, out of the way of the plan's names.
     out = docs.withColumns(drawn).select(F.struct(*docs.columns).alias("doc"), "source", "size", "__wish", "__u")
-    out = join(out, plan).withColumns({"certain": certain, "order": order}).withColumn("stretch", stretch)
-    extra = F.when(F.col("order").isNotNull() & (taken | F.coalesce(F.col("order") == F.col("final"), F.lit(False))), 1).otherwise(0)
+    out = join(out, plan).withColumn("certain", certain).withColumn("order", order)
+    first = _taken("first_cuts") | F.coalesce(F.col("order") == F.col("final"), F.lit(False))
+    again = _taken("cuts") & (F.col("certain") + 2 <= max_copies)
+    extra = F.when(F.col("order").isNotNull(), first.cast("int") + again.cast("int")).otherwise(0)
     copies = F.when(F.col("size") > 0, F.col("certain") + extra).otherwise(0).cast("int")
     return out.select("doc.*", "size", "source_size", "target", copies.alias("copies"))
 
