@@ -375,3 +375,15 @@ def test_letters_beyond_the_basic_plane_make_a_language(spark):
     letters = language.letter_table()
     gothic, deseret = (language.packed("".join(map(chr, range(start, start + 20))), letters) for start in (0x10330, 0x10450))
     assert len(gothic) > 15 and not set(gothic.tolist()) & set(deseret.tolist())
+
+
+def test_a_few_long_documents_do_not_keep_a_source_from_its_target(spark):
+    rng = random.Random(9)
+    sizes = {s: [rng.randint(4000, 9000) for _ in range(3)] + [20] * 200 for s in "abc"} | {"d": [rng.randint(50, 900) for _ in range(10)]}
+    rows = [(1000 * i + j, "w " * n, s) for i, (s, own) in enumerate(sizes.items()) for j, n in enumerate(own)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in sizes:
+        own = [r for r in got if r["source"] == source]
+        untaken = min((r["size"] for r in own if not r["copies"]), default=20)
+        assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= untaken
+        assert all(0 <= r["copies"] <= 3 for r in own)
