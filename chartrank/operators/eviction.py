@@ -19,7 +19,8 @@ final state of that fold:
 The fold is sequential inside a group, yet one group may hold a large share
 of all rows.  Rows are therefore range-partitioned on (group, seq), so Spark's
 sampled bounds split a heavy group over many tasks, and checkpointed so every
-pass sees the same partitions.  Each task folds its stretch of every group
+pass sees the same partitions.  Rows that cannot change an owner are set aside a
+batch at a time, usually all but one of each run of equal titles.  Each task folds its stretch of every group
 from an empty state, streaming Arrow batches with constant state per group.
 A group that spans several partitions (at most one per partition boundary)
 then needs the true state entering each later stretch.  A stretch that holds
@@ -35,6 +36,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +59,33 @@ def _step(state, seq, title, t, first):
     return state
 
 
+def _changed(column: np.ndarray) -> np.ndarray:
+    """Whether each value but the first differs from the one before it."""
+    return (column[1:] != column[:-1]).astype(bool)
+
+
+def decisive_rows(
+    new_group: np.ndarray, new_run: np.ndarray, times: np.ndarray, bound: int | None, settled: bool
+) -> tuple[np.ndarray, bool]:
+    """Which rows of a batch may change an owner, and whether the batch's last run is settled.
+
+    A run is a group's neighbouring rows with equal titles.  Its first row later
+    than every earlier time of the group makes its title the owner, if it is
+    not yet, so the rest of the run changes nothing.  With rising times that
+    leaves one row for each run.  ``bound`` is the latest time before the batch in
+    its first group, and ``settled`` tells whether the run that goes on into the batch had such a row.
+    """
+    group, run = np.cumsum(new_group), np.cumsum(new_run)
+    earlier = np.roll(pd.Series(times).groupby(group).cummax().to_numpy(), 1)
+    earlier[new_group] = earlier[0] = np.iinfo(np.int64).min
+    if bound is not None:
+        first = group == group[0]
+        earlier[first] = np.maximum(earlier[first], bound)
+    later = times > earlier
+    so_far = pd.Series(later).groupby(run).cumsum().to_numpy() + (settled & (run == 0))
+    return np.flatnonzero(so_far - later == 0), bool(so_far[-1])
+
+
 def _runs(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict, takeovers: list | None = None):
     """Fold every group stretch of one partition; yields (key, pid, entry_used, exit,
     whether all its titles are equal, latest time).
@@ -70,22 +99,37 @@ def _runs(batches: Iterator[pd.DataFrame], n_keys: int, entries: dict, takeovers
     pid = None
     used = None
     only, alone, latest = None, True, None
+    title_before, settled = None, False
     for pdf in batches:
-        keys = list(zip(*[pdf[c].where(pdf[c].notna(), None).tolist() for c in key_cols]))
-        pids = pdf["__pid"].tolist()
-        seqs = pdf["__seq"].tolist()
-        titles = pdf["__title"].where(pdf["__title"].notna(), None).tolist()
-        times = pdf["__t"].tolist()
-        firsts = [None if pd.isna(f) else int(f) for f in pdf["__first"].tolist()]
-        for key, p, seq, title, t, first in zip(keys, pids, seqs, titles, times, firsts):
+        if pdf.empty:
+            continue
+        *key_values, titles = (pdf[c].astype(object).where(pdf[c].notna(), None).to_numpy() for c in [*key_cols, "__title"])
+        times, pids = pdf["__t"].to_numpy(), pdf["__pid"].to_numpy()
+        first_key = tuple(c[0] for c in key_values)
+        goes_on = first_key == current
+        # Only a partition's first group can have an entry state.
+        entry = used if goes_on else entries.get((first_key, int(pids[0])))
+        known = [t for t in (latest if goes_on else None, entry and entry[1]) if t is not None]
+        new_group = np.append(not goes_on, np.logical_or.reduce([_changed(c) for c in key_values]))
+        new_run = new_group | np.append(not goes_on or titles[0] != title_before, _changed(titles))
+        kept, settled = decisive_rows(new_group, new_run, times, max(known, default=None), settled)
+        title_before = titles[-1]
+        group = np.cumsum(new_group) - new_group[0]
+        highest = np.maximum.reduceat(times, np.searchsorted(group, np.arange(group[-1] + 1))).tolist()
+        if goes_on:
+            latest = max(latest, highest[0])
+
+        columns = [c[kept].tolist() for c in (pids, pdf["__seq"].to_numpy(), titles, times, pdf["__first"].to_numpy(), group)]
+        for key, p, seq, title, t, first, g in zip(zip(*(c[kept].tolist() for c in key_values)), *columns):
+            first = None if pd.isna(first) else int(first)
             if key != current:
                 if current is not None:
                     yield current, pid, used, state, alone, latest
                 current, pid = key, p
-                only, alone, latest = title, True, t
+                only, alone, latest = title, True, highest[g]
                 used = entries.get((key, p))
                 state = used
-            alone, latest = alone and title == only, max(latest, t)
+            alone = alone and title == only
             before = state
             state = _step(state, seq, title, t, first)
             if takeovers is not None and state is not before and first is None:

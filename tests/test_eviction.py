@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -195,3 +197,35 @@ def test_open_tenure_is_the_current_owner(spark, sf001):
         for (s1, u1, _, until1), (s2, _, since2, _) in zip(rows, rows[1:]):
             assert u1 == s2 and until1 == since2
         assert rows[-1][1] is None
+
+
+def test_one_row_of_each_run_is_decisive_when_times_rise():
+    titles = np.array(list("AAAABBBBBAAC"))
+    new_run = np.append(True, titles[1:] != titles[:-1])
+    new_group = np.arange(12) == 0
+    assert eviction.decisive_rows(new_group, new_run, np.arange(12), None, False)[0].tolist() == [0, 4, 9, 11]
+    # The same rows in two batches: the second begins within a settled run.
+    rest = eviction.decisive_rows(new_group[6:], new_run[6:], np.arange(6, 12), 5, True)
+    assert rest[0].tolist() == [3, 5] and rest[1]
+
+
+@given(st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["A", "B", None]), st.integers(0, 9)), min_size=1, max_size=40),
+       st.integers(1, 40), st.one_of(st.none(), st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 9))))
+def test_setting_rows_aside_changes_no_owner(rows, size, entry):
+    rows = sorted(rows, key=lambda r: r[0])
+    table = pd.DataFrame({"__k0": [str(r[0]) for r in rows], "__pid": 0, "__seq": range(len(rows)),
+                          "__title": [r[1] for r in rows], "__t": [r[2] for r in rows], "__first": float("nan")})
+    entries = {((str(rows[0][0]),), 0): (*entry, -1, -1)} if entry else {}
+    want, changes = {}, []
+    for seq, (group, title, t) in enumerate(rows):
+        key = (str(group),)
+        before = want[key][0] if key in want else entries.get((key, 0))
+        state = eviction._step(before, seq, title, t, None)
+        if state is not before:
+            changes.append((key, 0, title, t, seq))
+        seen = [r for r in rows if r[0] == group]
+        want[key] = (state, len({r[1] for r in seen}) == 1, max(r[2] for r in seen))
+    found: list = []
+    batches = (table.iloc[i : i + size] for i in range(0, len(table), size))
+    got = {key: (state, alone, latest) for key, _, _, state, alone, latest in eviction._runs(batches, 1, entries, found)}
+    assert got == want and found == changes
