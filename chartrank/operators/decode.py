@@ -26,6 +26,13 @@ from chartrank.schemas import HISTORY_COLUMNS
 REJECT_REASONS = ["no_key", "bad_json", "no_title", "bad_streams", "bad_position"]
 
 
+# Columns of a decoded message.
+DECODED = [
+    "partition", "offset", "timestamp", "playlist_id", "value_text", "id", "date_time", "observed_at", "raw_title",
+    "raw_artist", "title", "artist", "likes", "comments", "streams", "position", "reason",
+]
+
+
 # Follows a body in the array it is parsed in: it is only found there if the body is one whole value.
 BODY_END = "end of the message body"
 
@@ -63,9 +70,11 @@ def _integer(name: str, sql_type: str) -> Column:
     return F.when(_json_type(name) == "BIGINT", _typed(name, sql_type))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Decode every message; ``reason`` is NULL for accepted ones.
 
+    With ``columns`` only those and ``reason`` are decoded.
+
     Output columns: partition, offset, timestamp, playlist_id, value_text,
     id, date_time, observed_at, raw_title, raw_artist, title, artist,
     likes, comments, streams, position, reason.
@@ -123,6 +132,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.col("position"),
         reason.alias("reason"),
     ]
+    if columns is not None:
+        named = dict(zip(DECODED, out))
+        out = [named[c] for c in dict.fromkeys([*columns, "reason"])]
     # Emitting the decoded row through a one-element generator keeps filters on
     # decoded fields above it, so each body is parsed exactly once.
     return fields.select(F.inline(F.array(F.struct(*out))))
@@ -137,33 +149,35 @@ def distinct_messages(decoded: DataFrame) -> DataFrame:
     return decoded.distinct()
 
 
-def accepted_messages(messages: DataFrame, *extra: str) -> DataFrame:
+def accepted_messages(messages: DataFrame, *extra: str, columns: list[str] | None = None) -> DataFrame:
     """Accepted messages, one per (partition, offset), with the history columns
-    plus ``partition``, ``offset`` and any ``extra`` decoded columns."""
-    decoded = decode_messages(messages).where(F.col("reason").isNull())
-    cols = ["partition", "offset", "playlist_id", "id", "observed_at", "title", "artist", "likes", "comments", "streams", "position"]
-    cols += [c for c in extra if c not in cols]
+    plus ``partition``, ``offset`` and any ``extra`` decoded columns.
+
+    ``columns`` names the history columns that are needed, if not all: only
+    those are decoded and shuffled.
+    """
+    history = HISTORY_COLUMNS if columns is None else columns
+    cols = list(dict.fromkeys(["partition", "offset", *(c for c in history if c != "seq"), *extra]))
+    decoded = decode_messages(messages, cols).where(F.col("reason").isNull())
     return distinct_messages(decoded.select(*cols))
 
 
-def to_history(accepted: DataFrame) -> DataFrame:
-    """History layout from accepted messages: seq is the topic offset."""
-    return accepted.select(
-        "playlist_id",
-        F.col("offset").alias("seq"),
-        *[c for c in HISTORY_COLUMNS if c not in ("playlist_id", "seq")],
-    )
+def to_history(accepted: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """History layout from accepted messages, or ``columns`` of it: seq is the topic offset."""
+    wanted = [c for c in HISTORY_COLUMNS if columns is None or c in columns]
+    return accepted.select(*[F.col("offset").alias("seq") if c == "seq" else F.col(c) for c in wanted])
 
 
-def topic_history(messages: DataFrame) -> DataFrame:
-    """The typed history of a topic: one row per accepted message."""
-    return to_history(accepted_messages(messages))
+def topic_history(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The typed history of a topic, or ``columns`` of it: one row per accepted message."""
+    return to_history(accepted_messages(messages, columns=columns), columns)
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """One row per distinct rejected message: partition, offset, reason, raw body,
     playlist id (key text) and broker timestamp."""
-    decoded = decode_messages(messages).where(F.col("reason").isNotNull())
+    needed = ["partition", "offset", "value_text", "playlist_id", "timestamp"]
+    decoded = decode_messages(messages, needed).where(F.col("reason").isNotNull())
     return distinct_messages(
         decoded.select(
             "partition",

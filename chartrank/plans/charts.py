@@ -301,8 +301,9 @@ def approx_streams_quantiles_by_position(history: DataFrame, accuracy: int = 10_
 # --- table-level jobs -------------------------------------------------------
 
 
-def _h(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return common.history(spark, tables_dir)
+def _h(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
+    """Who was where when, and any ``extra`` columns."""
+    return common.history(spark, tables_dir, ["playlist_id", "seq", "observed_at", "title", "position", *extra])
 
 
 def poll_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,15 +339,15 @@ def title_chart_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_velocity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return view_velocity(_h(spark, tables_dir))
+    return view_velocity(_h(spark, tables_dir, "streams"))
 
 
 def counter_regressions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counter_regressions(_h(spark, tables_dir))
+    return counter_regressions(_h(spark, tables_dir, "likes", "comments", "streams"))
 
 
 def artist_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return artist_leaderboard(_h(spark, tables_dir))
+    return artist_leaderboard(common.history(spark, tables_dir, ["playlist_id", "title", "artist", "position"]))
 
 
 def cross_playlist_presence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,7 +363,7 @@ def approx_distinct_titles_by_region_day_job(spark: SparkSession, tables_dir: st
 
 
 def approx_streams_quantiles_by_position_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_streams_quantiles_by_position(_h(spark, tables_dir))
+    return approx_streams_quantiles_by_position(common.history(spark, tables_dir, ["position", "streams"]))
 
 
 # --- DuckDB statements of the same results (independent checks) -------------

@@ -14,9 +14,9 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "chart_messages")
 
 
-def history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed topic history, as the ingest stream stores it."""
-    return topic_history(messages(spark, tables_dir))
+def history(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The typed topic history, as the ingest stream stores it, or only ``columns`` of it."""
+    return topic_history(messages(spark, tables_dir), columns)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

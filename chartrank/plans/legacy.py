@@ -76,6 +76,12 @@ def legacy_history_import(history_lines: DataFrame) -> DataFrame:
     )
 
 
+def legacy_titles(history_lines: DataFrame) -> DataFrame:
+    """The ``title`` of every data line, as the import reads it, without numbering the lines."""
+    lines = _lines(history_lines).where((F.col("line") != "") & (F.col("line") != LEGACY_HEADER))
+    return lines.select(F.when(_cell(2) != "", _cell(2)).alias("title"))
+
+
 def _is_int(c: Column) -> Column:
     return F.coalesce(c.rlike(r"\A-?[0-9]+\z"), F.lit(False))
 

@@ -22,6 +22,8 @@ from chartrank.plans import common
 from chartrank.session import new_run_dir
 
 MODEL_KEYS = ["playlist_id", "title"]
+# History columns that the models are fitted and judged on.
+POINT_COLUMNS = [*MODEL_KEYS, "seq", "streams", "position"]
 # Number of first rows shown by the preview, as in the console output of the original job.
 PREVIEW_ROWS = 20
 # Split weights of the original training step: everything trains, the test part is empty.
@@ -184,7 +186,7 @@ def rank_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from chartrank.sources import search_index
 
     out = new_run_dir(spark, "rank_prediction")
-    rank_prediction(common.history(spark, tables_dir)).write.mode("overwrite").parquet(os.path.join(out, "predictions"))
+    rank_prediction(common.history(spark, tables_dir, [*POINT_COLUMNS, "observed_at", "artist", "likes"])).write.mode("overwrite").parquet(os.path.join(out, "predictions"))
     stored = spark.read.parquet(os.path.join(out, "predictions"))
     search_index.export(prediction_documents(stored), os.path.join(out, "index"), search_index.PREDICTION_INDEX)
     return stored
@@ -194,7 +196,7 @@ def model_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, write the model table, write the same models again (a retrain that
     replaces rows by key) and return the table as read back."""
     run = new_run_dir(spark, "model_table")
-    model_table(common.history(spark, tables_dir)).write.parquet(os.path.join(run, "fitted"))
+    model_table(common.history(spark, tables_dir, POINT_COLUMNS)).write.parquet(os.path.join(run, "fitted"))
     models = spark.read.parquet(os.path.join(run, "fitted"))
     store = VersionedTable(spark, os.path.join(run, "models"), MODEL_KEYS)
     store.upsert(models, version=1)
@@ -203,31 +205,31 @@ def model_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_report(model_table(common.history(spark, tables_dir)))
+    return model_report(model_table(common.history(spark, tables_dir, POINT_COLUMNS)))
 
 
 def score_history_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score_history_rows(common.history(spark, tables_dir))
+    return score_history_rows(common.history(spark, tables_dir, POINT_COLUMNS))
 
 
 def next_poll_prediction_error_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return next_poll_prediction_error(common.history(spark, tables_dir))
+    return next_poll_prediction_error(common.history(spark, tables_dir, POINT_COLUMNS))
 
 
 def title_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return title_index(common.history(spark, tables_dir))
+    return title_index(common.history(spark, tables_dir, ["title"]))
 
 
 def feature_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_rows(common.history(spark, tables_dir))
+    return feature_rows(common.history(spark, tables_dir, POINT_COLUMNS))
 
 
 def train_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return train_split(common.history(spark, tables_dir))
+    return train_split(common.history(spark, tables_dir, ["playlist_id", "seq", "position"]))
 
 
 def preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return preview(common.history(spark, tables_dir))
+    return preview(common.history(spark, tables_dir, POINT_COLUMNS))
 
 
 # --- DuckDB statements of the same results (independent checks) -------------

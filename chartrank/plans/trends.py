@@ -154,11 +154,11 @@ def history_stats_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tenure_survival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tenure_survival(common.history(spark, tables_dir))
+    return tenure_survival(common.history(spark, tables_dir, ["playlist_id", "seq", "observed_at", "title", "position"]))
 
 
 def chart_points_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chart_points_cube(common.history(spark, tables_dir), common.table(spark, tables_dir, "playlists"))
+    return chart_points_cube(common.history(spark, tables_dir, ["playlist_id", "seq", "observed_at", "title", "position"]), common.table(spark, tables_dir, "playlists"))
 
 
 def chart_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
