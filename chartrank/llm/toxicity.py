@@ -1,15 +1,16 @@
 """Toxicity by compression distance.
 
-Text compresses better with a dictionary of its own kind.  Two zstandard
-dictionaries share a part trained on ordinary text; one continues with what
-sets toxic text apart, the other with bytes that no text holds, so that all
-else lies at equal distances in both.  A window of toxic text is then shorter
-by the first.  How much shorter, over all windows of a text, is calibrated to a
-probability on labelled texts that the dictionaries have not seen.
+Text compresses better with a dictionary of its own kind.  zstandard trains one
+dictionary on windows of toxic texts and one on ordinary text; both go on with
+a larger part trained on ordinary text, so that common language costs the same.
+A window of toxic text is then shorter by the first.  How much shorter, over all
+windows of a text, is calibrated to a probability on labelled texts that the
+dictionaries have not seen.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -30,7 +31,7 @@ SAMPLE_ROWS = 8000  # labelled documents to learn from, at most
 THRESHOLD = 0.3
 WINDOW = re.compile(rb"(?s).{1,128}(?:\s|$)|.{128}")  # bytes, cut at white space where there is any
 WORD = re.compile(r"\w+")
-ORDINARY_BYTES, TOXIC_BYTES, LEVEL = 100_000, 4000, 7
+SHARED_BYTES, OWN_BYTES, LEVEL = 100_000, 1000, 7
 GRAM = 5
 
 
@@ -39,42 +40,50 @@ def _grams(word: str) -> list[str]:
     return [padded[i : i + GRAM] for i in range(max(1, len(padded) - GRAM + 1))]
 
 
-def toxic_fragments(toxic: list[str], ordinary: list[str]) -> bytes:
-    """The word parts that toxic texts use far more often than ordinary ones, the commonest last.
-
-    Trained on whole toxic texts, a dictionary would mostly hold ordinary language.
-    """
-    words = lambda text: set(WORD.findall(text.lower()))
+def telling_grams(toxic: list[str], ordinary: list[str]) -> set[str]:
+    """Word parts that toxic texts hold far more often than ordinary ones."""
     counts = []
     for texts in (toxic, ordinary):
         counts.append(Counter())
         for text in texts:
-            counts[-1].update({g for w in words(text) for g in _grams(w)})
-    marked = {g for g, n in counts[0].items() if n >= 6 and n / len(toxic) >= 25 * (counts[1][g] + 0.5) / len(ordinary)}
-    parts: Counter = Counter()
+            counts[-1].update({g for w in set(WORD.findall(text.lower())) for g in _grams(w)})
+    return {g for g, n in counts[0].items() if n >= 6 and n / len(toxic) >= 25 * (counts[1][g] + 0.5) / len(ordinary)}
+
+
+def toxic_windows(toxic: list[str], telling: set[str]) -> list[bytes]:
+    """Samples of what is toxic in the texts: their words with telling parts, with a character on either side.
+
+    Whole toxic texts are mostly ordinary language, and so would a dictionary trained on them be.
+    """
+    windows = []
     for text in toxic:
-        for word in words(text):
-            run = ""
-            for gram in [*_grams(word), None]:
-                if gram in marked:
-                    run = run + gram[-1] if run else gram
-                elif run:
-                    parts[run] += 1
-                    run = ""
-    common = sorted((n, part) for part, n in parts.items() if n >= 3)
-    return "".join(part for _, part in common).encode()[-TOXIC_BYTES:]
+        text = text.lower()
+        windows += [text[max(0, m.start() - 1) : m.end() + 1] for m in WORD.finditer(text) if not telling.isdisjoint(_grams(m.group()))]
+    return ["".join(windows[i : i + 8]).encode() for i in range(0, len(windows), 8)]  # the trainer passes over very short samples
 
 
-def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
-    """Contents of the toxic and the ordinary dictionary."""
-    samples = [t.lower().encode()[i : i + 512] for t in ordinary for i in range(0, len(t), 512)]
+def _trained(samples: list[bytes], size: int) -> bytes:
+    """A dictionary of at most ``size`` bytes.
+
+    The trainer favours what comes first, so samples are shuffled: in the
+    order of their texts, whole scripts would be left out.
+    """
+    samples = random.Random(0).sample(samples, len(samples))
     try:
-        shared = zstandard.train_dictionary(ORDINARY_BYTES, samples[:30_000]).as_bytes()
+        return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:  # too few samples to select from: all of them then
-        shared = b"".join(samples)[:ORDINARY_BYTES]
-    own = toxic_fragments(toxic, ordinary) or b" "
-    unused = np.random.default_rng(0).integers(0xF8, 0x100, len(own), dtype=np.uint8).tobytes()  # never in UTF-8
-    return own + shared, unused + shared
+        return b"".join(samples)[:size]
+
+
+def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
+    """Contents of the toxic and the ordinary dictionary."""
+    pieces = [text[i : i + 512] for text in (t.lower().encode() for t in ordinary) for i in range(0, len(text), 512)]
+    shared = _trained(pieces, SHARED_BYTES)
+    own = _trained(toxic_windows(toxic, telling_grams(toxic, ordinary)), OWN_BYTES)
+    other = _trained(pieces, max(len(own), 256))  # the least that the trainer makes
+    # Equally long, so that what both share lies at equal distances.
+    size = min(len(own), len(other))
+    return own[len(own) - size :] + shared, other[len(other) - size :] + shared
 
 
 class Distance:
