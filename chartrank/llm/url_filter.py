@@ -11,6 +11,7 @@ corpus to the list.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartrank.llm.common import store
 from chartrank.session import ship_by_value
 from chartrank.sources.tables import read_table
 
 ship_by_value(__name__)
 
-MAX_LISTED = 3_000_000  # keys per list: their hashes, and as many of false positives, pass through the driver
+LOCAL_KEYS = 3_000_000  # of more keys than this only filter bits pass through the driver, of fewer their hashes
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -70,26 +72,62 @@ def _level(h1: np.ndarray, h2: np.ndarray, depth: int, hashes: int) -> Level:
     return Level(np.packbits(bits, bitorder="little"), slots, hashes)
 
 
+def _folded_level(keys: DataFrame, count: int, depth: int, hashes: int) -> Level:
+    """As ``_level``, over the ``count`` hashes (h1, h2) in ``keys``: Spark sets the bits, 64 in a word."""
+    slots = max(8, math.ceil(count * hashes / math.log(2)))
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = np.unique(slots_of(batch["h1"].to_numpy(), batch["h2"].to_numpy(), depth, slots, hashes))
+            words, starts = np.unique(at >> np.uint64(6), return_index=True)
+            if len(at):
+                bits = np.bitwise_or.reduceat(np.uint64(1) << (at & np.uint64(63)), starts)
+                yield pd.DataFrame({"word": words.astype(np.int64), "bits": bits.view(np.int64)})
+
+    words = keys.select("h1", "h2").mapInPandas(fold, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bits = np.zeros((slots + 63) // 64, dtype="<i8")
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return Level(bits.view(np.uint8), slots, hashes)
+
+
+def _narrowed(levels: list[Level], right: DataFrame, wrong: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add levels until both sides are small enough for the driver; each about halves one of them."""
+    right, wrong = store(right.select("h1", "h2"), "right"), store(wrong.select("h1", "h2"), "wrong")
+    left = wrong.count()
+    while left and max(left, right.count()) > LOCAL_KEYS:
+        depth = len(levels)
+        levels.append(_folded_level(wrong, left, depth, 1))
+        right, wrong = wrong, store(right.where(_passes(levels[-1], depth)), "wrong")
+        left = wrong.count()
+    return right, wrong
+
+
 def build_cascade(universe: DataFrame, keys: DataFrame, universe_size: int) -> list[Level]:
     """Filters that separate the listed ``keys`` from the rest of ``universe``.
 
     Both hold a string column ``key``; ``universe`` may repeat keys.  The first
     filter is sized to let through about as many unlisted keys as there are
     listed ones, so what the further levels are made of is as bounded as the
-    list, whatever the size of the universe.  Raises ValueError for more than
-    ``MAX_LISTED`` keys.  An empty list gives an empty cascade, which lists nothing.
+    list, whatever the size of the universe.  The filters go to every task: they take
+    about a fifth of a byte for each listed key and each halving of the universe down to the list's
+    size.  An empty list gives an empty cascade, which lists nothing.
     """
     keys = keys.where("key is not null").distinct().select("key", *key_hashes(F.col("key")))
-    if (count := keys.count()) > MAX_LISTED:
-        raise ValueError(f"{count} listed keys; a cascade takes {MAX_LISTED} at most")
-    if not count:
+    if not (count := keys.count()):
         return []
     hashes_of = lambda df: tuple(df.select("h1", "h2").toPandas().to_numpy(dtype=np.int64).T.copy())
-    right = hashes_of(keys)
     rate = min(0.5, max(2.0**-40, count * math.sqrt(0.5) / max(universe_size, 1)))
-    levels = [_level(*right, 0, math.ceil(-math.log2(rate)))]
+    hashes = math.ceil(-math.log2(rate))
+    large = count > LOCAL_KEYS
+    right = keys if large else hashes_of(keys)
+    levels = [_folded_level(keys, count, 0, hashes) if large else _level(*right, 0, hashes)]
     passed = universe.select("key", *key_hashes(F.col("key"))).where(_passes(levels[0], 0)).distinct()
-    wrong = hashes_of(passed.join(keys.select("key"), "key", "left_anti"))
+    wrong = passed.join(keys.select("key"), "key", "left_anti")
+    if large:
+        right, wrong = _narrowed(levels, keys, wrong)
+        # Without wrong keys there is nothing left to encode, however many right ones there are.
+        right = hashes_of(right if wrong.count() else right.limit(0))
+    wrong = hashes_of(wrong)
     while len(wrong[0]):
         depth = len(levels)
         levels.append(_level(*wrong, depth, 1))

@@ -58,7 +58,9 @@ def test_url_verdicts_equal_brute_force(spark):
     assert {r["verdict"] for r in url_filter.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
-def test_cascade_separates_listed_keys_exactly(spark):
+@pytest.mark.parametrize("local_keys", [3_000_000, 300, 0])  # more keys than this are narrowed down by Spark
+def test_cascade_separates_listed_keys_exactly(spark, monkeypatch, local_keys):
+    monkeypatch.setattr(url_filter, "LOCAL_KEYS", local_keys)
     universe = spark.range(20_000).select(F.concat(F.lit("k"), "id").alias("key"))
     levels = url_filter.build_cascade(universe, universe.where("key like '%7'"), 20_000)
     assert len(levels) > 1
@@ -67,6 +69,20 @@ def test_cascade_separates_listed_keys_exactly(spark):
     assert (member == rows["key"].str.endswith("7").to_numpy()).all()
 
 
+def test_both_toxicity_dictionaries_are_trained(spark):
+    rng = random.Random(4)
+    greek = [words(rng, 4000, ("και", "λό", "μι", "τεν")) for _ in range(40)]
+    latin = [words(rng, 300, ("ka", "lo", "mi", "ten")) for _ in range(400)]
+    insults = ["zwurbelkopf", "plimpfnase", "grottelhans"]  # invented
+    rude = [" ".join(w if rng.random() < 0.9 else rng.choice(insults) for w in text.split()) for text in latin[:200]]
+    toxic, ordinary = toxicity.train_dictionaries(rude, latin[200:] + greek)
+    assert toxic[:4] == ordinary[:4] == bytes.fromhex("37a430ec")  # how trained dictionaries begin
+    assert len(toxic) == len(ordinary) and "λό".encode() in toxic  # long texts of any script take part
+    assert all(w.encode() in toxic and w.encode() not in ordinary for w in insults)
+    distance = toxicity.Distance(toxic, ordinary)
+    assert distance.features(rude[0])[0] > 1 > distance.features(latin[0])[0] + 0.5
+
+
 def test_edit_fingerprints_follow_their_definition(spark, odd_docs):
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
