@@ -70,7 +70,8 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         F.struct(F.lit(bit).alias("bit"), part(F.col("fp"), low, high).bitwiseAND(F.lit(~(1 << (bit - low)) if bit < 63 or low else 2**63 - 1)).alias("rest"))
         for low, high in segments for bit in range(low, high)
     ]
-    index = prints.select("fp", F.inline(F.array(*variants)))
+    # Spark estimates the index at the size of ``prints``, though it has 64 rows for each, and would broadcast it.
+    index = prints.select("fp", F.inline(F.array(*variants))).hint("merge")
     # A pair can agree in several variants: the first of them reports it.
     differing = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     first = None

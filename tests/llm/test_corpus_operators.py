@@ -145,6 +145,13 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert kept.columns == docs.columns and kept.count() == len(set(group.values()))
 
 
+def test_the_index_of_fingerprints_is_not_broadcast(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fp")).write.parquet(str(tmp_path / "prints"))
+    pairs = simhash.close_pairs(spark.read.parquet(str(tmp_path / "prints")))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_different_texts_that_share_an_id_are_kept(spark):
     rng = random.Random(12)
     one, two = words(rng, 80), words(rng, 80)
