@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartrank.functions.columns import digits_to_long, utc_day, utc_hour
 from chartrank.operators.asof import latest_before
@@ -95,14 +96,21 @@ def phases(hours: np.ndarray, values: np.ndarray, least: int = LEAST_POINTS, cos
     n = len(values)
     x, y = hours - hours.mean(), values - values.mean()
     variation = float((y * y).sum())
-    sums = [np.concatenate(([0.0], np.cumsum(c))) for c in (x, y, x * x, x * y, y * y)]
-
-    def lines(i, j):
-        """Slope, intercept and squared distances of the points from ``i`` up to ``j``, either of which may be an array."""
-        m, (sx, sy, sxx, sxy, syy) = j - i, (s[j] - s[i] for s in sums)
-        spread, shared = sxx - sx * sx / m, sxy - sx * sy / m
-        slope = np.where(m > 1, shared / np.where(m > 1, spread, 1.0), 0.0)
-        return slope, (sy - slope * sx) / m, np.maximum(syy - sy * sy / m - slope * shared, 0.0)
+    sums = np.zeros((5, n + 1))
+    np.cumsum((x, y, x * x, x * y, y * y), axis=1, out=sums[:, 1:])
+    sizes = np.arange(n + 1)
+
+    def distances(i):
+        """Squared distances from their line of the points from ``i`` on, for every end of a phase that begins there."""
+        m, (sx, sy, sxx, sxy, syy) = sizes[least : n + 1 - i], sums[:, i + least :] - sums[:, i : i + 1]
+        shared = sxy - sx * sy / m
+        return np.maximum(syy - sy * sy / m - shared / (sxx - sx * sx / m) * shared, 0.0)
+
+    def line(i, j):
+        """Slope and intercept of the points from ``i`` up to ``j``."""
+        m, (sx, sy, sxx, sxy, _) = j - i, sums[:, j] - sums[:, i]
+        slope = (sxy - sx * sy / m) / (sxx - sx * sx / m) if m > 1 else 0.0
+        return slope, (sy - slope * sx) / m
 
     nexts = {0: n}
     if n >= 2 * least and variation > 0:
@@ -110,15 +118,14 @@ def phases(hours: np.ndarray, values: np.ndarray, least: int = LEAST_POINTS, cos
         total, count, nexts = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=np.int64), {}
         total[n] = -cost * variation
         for i in range(n - least, -1, -1):
-            ends = np.arange(i + least, n + 1)
-            sums_here = lines(i, ends)[2] + cost * variation + total[ends]
-            near = ends[sums_here <= sums_here.min() + tolerance]
+            sums_here = distances(i) + cost * variation + total[i + least :]
+            near = np.flatnonzero(sums_here <= sums_here.min() + tolerance) + i + least
             nexts[i] = int(near[np.argmin(count[near])])  # the first of those with the fewest phases
             total[i], count[i] = sums_here[nexts[i] - i - least], count[nexts[i]] + 1
     out, i = [], 0
     while i < n:
         j = nexts[i]
-        slope, base, _ = lines(i, j)
+        slope, base = line(i, j)
         out.append((i, j - 1, *(float(values.mean() + base + slope * x[k]) for k in (i, j - 1))))
         i = j
     return out
@@ -130,18 +137,17 @@ def title_trend_phases(history: DataFrame) -> DataFrame:
     hourly = rows.groupBy("playlist_id", "title", (F.unix_seconds(utc_hour(F.col("observed_at"))) / 3600).cast("long").alias("hour")).agg(
         F.avg("position").alias("position"))
 
-    def cut(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("hour")
-        hours = series["hour"].to_numpy()
-        found = phases(hours.astype(float), series["position"].to_numpy(float))
-        return pd.DataFrame({
-            "playlist_id": series["playlist_id"].iloc[0], "title": series["title"].iloc[0], "phase": range(1, len(found) + 1),
-            "from_hour": [hours[a] for a, *_ in found], "to_hour": [hours[b] for _, b, *_ in found], "points": [b - a + 1 for a, b, *_ in found],
-            "from_position": [f[2] for f in found], "to_position": [f[3] for f in found]})
-
-    # A series has at most one row for each hour of the tracked span.
-    made = hourly.groupBy("playlist_id", "title").applyInPandas(
-        cut, "playlist_id string, title string, phase int, from_hour long, to_hour long, points long, from_position double, to_position double")
+    # A series has at most one point for each hour of the tracked span.
+    series = hourly.groupBy("playlist_id", "title").agg(F.array_sort(F.collect_list(F.struct("hour", "position"))).alias("at"))
+    found = T.ArrayType(T.StructType.fromDDL("phase int, from_hour long, to_hour long, points long, from_position double, to_position double"))
+
+    @F.pandas_udf(found)
+    def cut(hours: pd.Series, positions: pd.Series) -> pd.Series:
+        return pd.Series([
+            [(k, int(x[a]), int(x[b]), b - a + 1, start, end) for k, (a, b, start, end) in enumerate(phases(x.astype(float), y), 1)]
+            for x, y in zip(hours, positions)])
+
+    made = series.select("playlist_id", "title", F.inline(cut("at.hour", "at.position")))
     return made.withColumns({c: F.timestamp_seconds(F.col(c) * 3600) for c in ("from_hour", "to_hour")})
 
 

@@ -76,3 +76,8 @@ def test_trend_phases_cover_every_series(spark, sf001):
     found = trends.title_trend_phases(history).toPandas()
     series = history.where("observed_at is not null and position is not null").select("playlist_id", "title").distinct().count()
     assert (found["phase"] == 1).sum() == series and (found["from_hour"] <= found["to_hour"]).all() and found.notna().all(axis=None)
+
+
+def test_series_are_cut_without_a_call_for_each(spark, sf001):
+    plan = trends.title_trend_phases(common.history(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "FlatMapGroups" not in plan
