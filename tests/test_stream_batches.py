@@ -151,3 +151,13 @@ def test_hours_are_whole_when_files_come_out_of_order(spark):
     activity.start_event_time_windows(stream, path("event_log"), path("event_hours"), path("c2"))
     want = messages.where("offset % 10 > 0").groupBy(F.date_trunc("hour", "observed_at").alias("hour")).agg(F.count("*").alias("n"))
     assert rows_of(activity.read_hours(spark, path("event_hours"), activity.EVENT_DDL), "window_start", "snapshots") == rows_of(want, "hour", "n")
+
+
+def test_bodies_written_once_are_not_compared_again(spark, tmp_path):
+    row = lambda body, offset: (body * 32, 0, offset, None, None, f"made-up body {body}")
+    for batch, rows in enumerate([[row("0a", 5), row("0b", 6)], [row("0a", 2), row("0c", 9)]]):
+        spark.createDataFrame(rows, "body string, partition int, offset long, timestamp timestamp, key string, value string").write.parquet(
+            str(tmp_path / "out" / f"batch_id={batch}"))
+    found = dedupe.read_deduped(spark, str(tmp_path / "out"))
+    assert sorted(r["offset"] for r in found.collect()) == [2, 6, 9]
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
