@@ -90,7 +90,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours of a vertex to their smallest member, so the graph turns into
     stars in a number of passes logarithmic in its size.  Minima are
     aggregated before they are joined back, so a vertex with very many
-    neighbours never gathers them in one task.
+    neighbours never gathers them in one task.  They grow with the graph, so
+    the joins are never left to a broadcast, which gathers them on the driver.
     """
 
     def smallest(arcs: DataFrame) -> DataFrame:
@@ -104,10 +105,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while before[0]:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # Large star: larger neighbours of a vertex link to the smallest of its neighbourhood.
-        low = smallest(both).select("a", F.least("a", "m").alias("m"))
+        low = smallest(both).select("a", F.least("a", "m").alias("m")).hint("merge")
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         # Small star: a vertex and its smaller neighbours link to the smallest of them.
-        low = smallest(large)
+        low = smallest(large).hint("merge")
         small = large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         links = store(small.where("a <> b").distinct(), "links")
         after = signature(links)

@@ -94,15 +94,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     fingerprint, so links are only searched between distinct ones.  Null and
     blank texts have fingerprint 0 and link like any other.  Null ids are
     ignored in the minimum; a group without any id has a null component.
+
+    All tables joined here grow with the documents.  Their files are far smaller
+    than their rows, so Spark would broadcast them and fill the driver's memory.
     """
     prints = store(fingerprints(docs, shingle_words), "simhash")
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
     labels = connected_components(close_pairs(distinct.select("fp"), max_bits))
-    rooted = distinct.join(labels, distinct["fp"] == labels["vertex"], "left").select(
+    rooted = distinct.join(labels.hint("merge"), distinct["fp"] == labels["vertex"], "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    groups = rooted.join(smallest.hint("merge"), "root").select("fp", "component_id")
+    return prints.join(groups.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
@@ -116,7 +119,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("__row", row)
     groups = near_duplicates(docs.select(F.col("__row").alias("doc_id"), "text"))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row")).distinct()
-    return docs.join(first, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
+    return docs.join(first.hint("merge"), "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def near_duplicate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

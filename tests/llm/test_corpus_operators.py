@@ -152,6 +152,13 @@ def test_the_index_of_fingerprints_is_not_broadcast(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_documents_are_not_broadcast(spark, odd_docs):
+    """Whatever is joined grows with the documents, and a broadcast gathers it on the driver."""
+    for found in (simhash.near_duplicates(odd_docs), simhash.keep_one(odd_docs)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_different_texts_that_share_an_id_are_kept(spark):
     rng = random.Random(12)
     one, two = words(rng, 80), words(rng, 80)
