@@ -47,10 +47,12 @@ def _deliver(batches: Iterator[pd.DataFrame], sender: Sender) -> Iterator[pd.Dat
 def export(docs: DataFrame, out_dir: str, index: str, sender: Sender | None = None) -> DataFrame:
     """Write bulk files under ``out_dir/bulk``; deliver with ``sender`` when given.
 
+    The files are gzip text, which the index takes as it is with ``Content-Encoding: gzip``.
+
     Returns the failures table (doc_id, error), written under ``out_dir/failures``.
     """
     lines = bulk_lines(docs, index)
-    lines.select("value").write.mode("overwrite").text(os.path.join(out_dir, "bulk"))
+    lines.select("value").write.mode("overwrite").text(os.path.join(out_dir, "bulk"), compression="gzip")
     spark = docs.sparkSession
     if sender is None:
         failures = spark.createDataFrame([], "doc_id STRING, error STRING")

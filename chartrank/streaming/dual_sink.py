@@ -27,7 +27,7 @@ from chartrank.operators.versioned import VersionedTable, null_safe
 from chartrank.schemas import HISTORY_COLUMNS
 from chartrank.sources import search_index
 from chartrank.streaming.ingest import unseen
-from chartrank.streaming.owners import OWNER_KEYS, advance_owners, log_rows
+from chartrank.streaming.owners import OWNER_KEYS, advance_owners, log_new_rows
 from chartrank.streaming.sources import run_available
 
 
@@ -37,14 +37,17 @@ def start_dual_sink(
 ):
     """Start the stream; documents that ``sender`` fails to index are listed under ``root/delivery``."""
     spark = messages.sparkSession
-    decoded = decode_messages(messages).where(F.col("reason").isNull())
+    needed = [*(c for c in HISTORY_COLUMNS if c != "seq"), "partition", "offset", "value_text"]
+    decoded = decode_messages(messages, needed).where(F.col("reason").isNull())
     owners = VersionedTable(spark, os.path.join(root, "owners"), OWNER_KEYS)
     history = VersionedTable(spark, os.path.join(root, "history"), ["playlist_id", "seq"])
     index_path, log_path = os.path.join(root, "raw_event_index"), os.path.join(root, "log")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        docs = unseen(batch, index_path, batch_id).select(
+        # Both outputs hold the same messages: copies are removed once for the two.
+        new = unseen(batch, index_path, batch_id).persist()
+        docs = new.select(
             "partition",
             "offset",
             F.concat_ws("-", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("doc_id"),
@@ -52,11 +55,13 @@ def start_dual_sink(
             F.col("offset").alias("seq"),
             F.col("value_text").alias("document"),
         )
-        docs.write.mode("overwrite").parquet(os.path.join(index_path, f"batch_id={batch_id}"))
+        docs.write.mode("overwrite").parquet(os.path.join(index_path, f"batch_id={batch_id}"), compression="zstd")
         stored = spark.read.schema(docs.schema).parquet(os.path.join(index_path, f"batch_id={batch_id}"))
         search_index.export(stored, os.path.join(root, "delivery", f"batch_id={batch_id}"), index, sender)
         version = batch_id + 1
-        rows = log_rows(batch, log_path, batch_id)
+        rows = log_new_rows(new, log_path, batch_id)
+        new.unpersist()
+        batch.unpersist()
         late, earlier = advance_owners(rows, log_path, owners, batch_id)
         candidates = rows.select(*HISTORY_COLUMNS)
         previous = history.latest(before=version)
@@ -65,7 +70,6 @@ def start_dual_sink(
             kept = kept.join(late, null_safe(kept, late, OWNER_KEYS), "left_anti")
             candidates = candidates.unionByName(kept).unionByName(earlier.select(*HISTORY_COLUMNS))
         history.write(evict_per_record(candidates, owners.read(version), OWNER_KEYS), version)
-        batch.unpersist()
 
     return run_available(decoded.writeStream.foreachBatch(per_batch), checkpoint)
 

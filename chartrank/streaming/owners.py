@@ -22,8 +22,13 @@ OWNER_KEYS = ["playlist_id", "position"]
 
 def log_rows(accepted: DataFrame, log_path: str, batch_id: int) -> DataFrame:
     """Store a batch's accepted messages as history rows, without landed copies, and return them as stored."""
-    write_batch(unseen(accepted, log_path, batch_id).select(*history_and_key()), log_path, batch_id)
-    return accepted.sparkSession.read.parquet(os.path.join(log_path, f"batch_id={batch_id}"))
+    return log_new_rows(unseen(accepted, log_path, batch_id), log_path, batch_id)
+
+
+def log_new_rows(new: DataFrame, log_path: str, batch_id: int) -> DataFrame:
+    """As ``log_rows``, for messages from which copies have been removed already."""
+    write_batch(new.select(*history_and_key()), log_path, batch_id)
+    return new.sparkSession.read.parquet(os.path.join(log_path, f"batch_id={batch_id}"))
 
 
 def advance_owners(rows: DataFrame, log_path: str, owners: VersionedTable, batch_id: int) -> tuple[DataFrame | None, DataFrame | None]:

@@ -73,3 +73,11 @@ def test_union_and_all_sources_sizes(spark, sf001):
     log = exports.chart_log_all_sources_job(spark, sf001)
     assert dict(log.groupBy("source").count().collect()) == {"legacy": n_legacy, "topic": n_topic, "responses": n_resp}
     assert log.where(F.col("title").contains(",") | F.col("artist").contains(",")).count() == 0
+
+
+def test_bulk_files_are_compressed(spark):
+    docs = spark.createDataFrame([(str(i), '{"title": "a"}') for i in range(5)], "doc_id string, document string")
+    out = new_run_dir(spark, "bulk-test")
+    search_index.export(docs, out, "test-index")
+    bulk = spark.read.text(os.path.join(out, "bulk"))
+    assert bulk.count() == 10 and all(f.endswith(".gz") for f in bulk.inputFiles())
