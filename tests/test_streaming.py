@@ -162,3 +162,13 @@ def _same_json(a, b):
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return abs(float(a) - float(b)) <= 1e-9 * max(1.0, abs(float(b)))
     return a == b
+
+
+def test_owner_merge_reads_each_day_alone(spark, odd, monkeypatch):
+    """A day's fold scans the stored rows of that day, not the whole history."""
+    plans = []
+    monkeypatch.setattr(streams, "apply_day", lambda table, rows, version: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    table = streams.VersionedTable(spark, "unused", streams.OWNER_KEYS)
+    monkeypatch.setattr(table, "read", lambda: None)
+    streams.position_owner_merge(spark, streams._messages(spark, odd), table)
+    assert len(plans) > 2 and all("PartitionFilters: [isnotnull(day" in p and "InMemory" not in p.replace("InMemoryFileIndex", "") for p in plans)
