@@ -32,6 +32,7 @@ ship_by_value(__name__)
 LEAST = 200  # bytes of a passage
 PIECE = 32  # bytes by which neighbourhoods are grouped
 ARRAY_BYTES = 1 << 20  # of one suffix array; the neighbourhoods of a commoner piece are compared window by window
+_TOGETHER = 1 << 17  # bytes from which on rare pieces no longer share a suffix array
 _PLACE = 20  # bits of a place in a part of a text
 _BASE = 0x9E3779B97F4A7C15
 _VALUE = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -181,8 +182,8 @@ def _in_suffix_arrays(stretches: DataFrame, least: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i in (2, 3) else pa.int64()) for i, c in enumerate(columns)], ["piece", "content", "offset", "size", "passage"])
 
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size > ARRAY_BYTES and row[0] != last:  # different pieces share nothing
+            for row in (r for at in range(0, batch.num_rows, 256) for r in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns))):
+                if size > _TOGETHER and row[0] != last:  # different pieces share nothing
                     yield repeats()
                     rows, size = [], 0
                 last = row[0]
@@ -280,15 +281,16 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, array_bytes: int = ARRAY
     spans = store(places.groupBy("doc_id", "digest").agg(F.collect_set(F.struct("start", "size")).alias("spans")), "spans")
     data = F.coalesce("text", F.lit("")).cast("binary").alias("data")
     texts = _keyed(docs).withColumn("repeats", _among(spans))
-    cut, whole = texts.where("repeats"), texts.where("not repeats")
-    cut = cut.join(spans, null_safe(cut, spans, ["doc_id", "digest"]), "left").select(cut["doc_id"], F.struct(data, "spans").alias("text"))
-    whole = whole.select("doc_id", F.struct(data, F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")).alias("text"))
+    cut, whole = texts.where("repeats"), texts.where("not repeats").select("doc_id", data)
+    # Neither part runs two Python workers in one task: a merge join starts new tasks, and whole texts need no second worker.
+    cut = cut.join(spans.hint("merge"), null_safe(cut, spans, ["doc_id", "digest"]), "left").select(cut["doc_id"], F.struct(data, "spans").alias("text"))
 
     def removed(rows: list[dict]) -> dict:
         made = [without_spans(r["data"], [(s["start"], s["size"]) for s in r["spans"] or []]) for r in rows]
         return {"n_bytes": [len(r["data"]) for r in rows], "kept": [m[0] for m in made], "n_spans": [m[1] for m in made]}
 
-    return map_texts(cut.unionByName(whole), removed, "n_bytes long, kept binary, n_spans long", ["doc_id"])
+    whole = whole.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), F.col("data").alias("kept"), F.lit(0).cast("long").alias("n_spans"))
+    return map_texts(cut, removed, "n_bytes long, kept binary, n_spans long", ["doc_id"]).unionByName(whole)
 
 
 def without_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,6 +66,19 @@ def test_repeats_equal_brute_force(docs, array_bytes):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def python_steps(node, above=0):
+    """The most Python steps that one task of a physical plan runs at once."""
+    here = 0 if "Exchange" in node.nodeName() else above + (node.nodeName() in ("MapInArrow", "ArrowEvalPython"))
+    children = node.children()
+    return max([here, *(python_steps(children.apply(i), here) for i in range(children.size()))])
+
+
+def test_removing_repeats_needs_one_python_worker_for_each_task(spark):
+    docs = spark.createDataFrame([(1, "ab " * 200), (2, "nothing here"), (3, None)], "doc_id long, text string")
+    plan = repeats.remove_repeats(docs)._jdf.queryExecution().executedPlan().initialPlan()
+    assert python_steps(plan) == 1
+
+
 def test_maximal_repeats_list_all_their_places():
     passage = prose(random.Random(2), 80).encode()
     texts = [b"a1" + passage + b"1", b"b2" + passage + b"2", b"c" + passage[:250] + b"!", b"nothing here"]
